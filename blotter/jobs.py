@@ -7,7 +7,7 @@ that write tables put them in a fresh folder under the session's shared
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import reports
+from blotter.plans import codes, profiles, reports
 from blotter.sources.raw import (
     raw_census,
     raw_code_lines,
@@ -51,3 +51,107 @@ def weapon_incidents_by_station(spark: SparkSession, root: str) -> DataFrame:
     return reports.weapon_incidents_by_station(
         raw_incidents(spark, root), raw_stations(spark, root), raw_code_lines(spark, root)
     )
+
+
+# Profiles by area, time and crime type -------------------------------------
+
+def incidents_by_area_year(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.incidents_by_area_year(raw_incidents(spark, root))
+
+
+def monthly_incident_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.monthly_incident_counts(raw_incidents(spark, root))
+
+
+def hour_of_day_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.hour_of_day_profile(raw_incidents(spark, root))
+
+
+def day_of_week_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.day_of_week_profile(raw_incidents(spark, root))
+
+
+def cumulative_incidents_by_area(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.cumulative_incidents_by_area(raw_incidents(spark, root))
+
+
+def top_crime_types_per_area(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.top_crime_types_per_area(raw_incidents(spark, root))
+
+
+def premise_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.premise_ranking(raw_incidents(spark, root))
+
+
+def area_rank_changes(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.area_rank_changes(raw_incidents(spark, root))
+
+
+def crime_mix_share(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.crime_mix_share(raw_incidents(spark, root))
+
+
+def closure_rates_by_area_year(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.closure_rates_by_area_year(raw_incidents(spark, root))
+
+
+def closure_rates_by_crime_type(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.closure_rates_by_crime_type(raw_incidents(spark, root))
+
+
+def closure_rate_trend(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.closure_rate_trend(raw_incidents(spark, root))
+
+
+def victim_age_groups_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.victim_age_groups_by_year(raw_incidents(spark, root))
+
+
+def victim_profile_by_crime(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.victim_profile_by_crime(raw_incidents(spark, root))
+
+
+def weapon_usage_by_area(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.weapon_usage_by_area(raw_incidents(spark, root))
+
+
+def report_delay_by_area(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.report_delay_by_area(raw_incidents(spark, root))
+
+
+def late_reports(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.late_reports(raw_incidents(spark, root))
+
+
+def area_crime_mix_similarity(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.area_crime_mix_similarity(raw_incidents(spark, root))
+
+
+# Modus operandi codes -------------------------------------------------------
+
+def weapon_mo_codes(spark: SparkSession, root: str) -> DataFrame:
+    return codes.weapon_mo_codes(raw_code_lines(spark, root))
+
+
+def incident_mo_code_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return codes.incident_mo_code_pairs(raw_incidents(spark, root), raw_code_lines(spark, root))
+
+
+def mo_code_list_issues(spark: SparkSession, root: str) -> DataFrame:
+    return codes.mo_code_list_issues(raw_code_lines(spark, root))
+
+
+def top_mo_codes_per_crime_type(spark: SparkSession, root: str) -> DataFrame:
+    return codes.top_mo_codes_per_crime_type(raw_incidents(spark, root))
+
+
+def unknown_mo_codes(spark: SparkSession, root: str) -> DataFrame:
+    return codes.unknown_mo_codes(raw_incidents(spark, root), raw_code_lines(spark, root))
+
+
+def mo_code_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    return codes.mo_code_cooccurrence(raw_incidents(spark, root))
+
+
+def frequent_mo_code_sets(spark: SparkSession, root: str) -> DataFrame:
+    return codes.frequent_mo_code_sets(raw_incidents(spark, root))

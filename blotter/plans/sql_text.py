@@ -80,7 +80,7 @@ def pct(part: str, total: str) -> str:
 
 def tokens(col: str = "mocodes") -> str:
     """Non-empty tokens of a code list; empty list for null."""
-    return f"list_filter(coalesce(string_split({col}, ' '), []), x -> x <> '')"
+    return f"list_filter(coalesce(string_split({col}, ' '), []), lambda x: x <> '')"
 
 
 def planar_km(lat: str, lon: str, lat0: str, lon0: str, cos_of_degrees: bool = False) -> str:
