@@ -7,7 +7,8 @@ that write tables put them in a fresh folder under the session's shared
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import codes, profiles, reports
+from blotter.plans import approx, codes, geo, profiles, quality, reports
+from blotter.sources.workspace import work_dir
 from blotter.sources.raw import (
     raw_census,
     raw_code_lines,
@@ -155,3 +156,99 @@ def mo_code_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 
 def frequent_mo_code_sets(spark: SparkSession, root: str) -> DataFrame:
     return codes.frequent_mo_code_sets(raw_incidents(spark, root))
+
+
+# Geography -----------------------------------------------------------------
+
+def incident_station_distance(spark: SparkSession, root: str) -> DataFrame:
+    return geo.incident_station_distance(raw_incidents(spark, root), raw_stations(spark, root))
+
+
+def distance_bands_by_division(spark: SparkSession, root: str) -> DataFrame:
+    return geo.distance_bands_by_division(raw_incidents(spark, root), raw_stations(spark, root))
+
+
+def nearest_station_per_incident(spark: SparkSession, root: str) -> DataFrame:
+    return geo.nearest_station_per_incident(raw_incidents(spark, root), raw_stations(spark, root))
+
+
+def incidents_nearer_other_station(spark: SparkSession, root: str) -> DataFrame:
+    return geo.incidents_nearer_other_station(raw_incidents(spark, root), raw_stations(spark, root))
+
+
+def grid_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    return geo.grid_hotspots(raw_incidents(spark, root))
+
+
+# Data quality ---------------------------------------------------------------
+
+def incidents_off_null_island(spark: SparkSession, root: str) -> DataFrame:
+    return quality.incidents_off_null_island(raw_incidents(spark, root))
+
+
+def incidents_matching_keywords(spark: SparkSession, root: str) -> DataFrame:
+    return quality.incidents_matching_keywords(raw_incidents(spark, root))
+
+
+def preview_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.preview_rows(raw_incidents(spark, root))
+
+
+def date_parse_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.date_parse_check(raw_incidents(spark, root))
+
+
+def dedupe_incidents(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dedupe_incidents(raw_incidents(spark, root))
+
+
+def conflicting_incident_ids(spark: SparkSession, root: str) -> DataFrame:
+    return quality.conflicting_incident_ids(raw_incidents(spark, root))
+
+
+def area_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return quality.area_name_variants(raw_incidents(spark, root))
+
+
+def station_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.station_coverage(raw_incidents(spark, root), raw_stations(spark, root))
+
+
+def census_income_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.census_income_coverage(raw_census(spark, root), raw_income(spark, root))
+
+
+def census_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.census_consistency_check(raw_census(spark, root))
+
+
+def quarantine_invalid_incidents(spark: SparkSession, root: str) -> DataFrame:
+    out = work_dir(spark, "quarantine_invalid_incidents")
+    return quality.quarantine_invalid_incidents(raw_incidents(spark, root), out)
+
+
+def standardize_incidents(spark: SparkSession, root: str) -> DataFrame:
+    out = work_dir(spark, "standardize_incidents")
+    return quality.standardize_incidents(raw_incidents(spark, root), out)
+
+
+# Approximate statistics and samples ----------------------------------------
+
+def approx_distinct_incidents_by_area(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_incidents_by_area(raw_incidents(spark, root))
+
+
+def approx_report_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_report_delay_quantiles(raw_incidents(spark, root))
+
+
+def approx_top_mo_codes(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_mo_codes(raw_incidents(spark, root))
+
+
+def approx_distance_median_by_division(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distance_median_by_division(raw_incidents(spark, root), raw_stations(spark, root))
+
+
+def sample_incidents_by_area(spark: SparkSession, root: str) -> DataFrame:
+    return approx.sample_incidents_by_area(raw_incidents(spark, root))

@@ -1,6 +1,6 @@
 """Reusable DataFrame operators.  They take column names, so they work on any table."""
 
-from blotter.operators.aggregate import count_where, null_profile, rate_by
+from blotter.operators.aggregate import count_where, missing_value_counts, null_profile, rate_by
 from blotter.operators.lookup import (
     DIMENSION_MAX_ROWS,
     SizeBoundExceeded,
@@ -23,6 +23,7 @@ __all__ = [
     "fits",
     "join_normalized",
     "lookup_codes",
+    "missing_value_counts",
     "null_profile",
     "rate_by",
     "top_k_per_group",

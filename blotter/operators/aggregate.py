@@ -64,20 +64,25 @@ def _missing(field) -> Column:
     return col.isNull()
 
 
-def null_profile(df: DataFrame) -> DataFrame:
+def missing_value_counts(df: DataFrame) -> DataFrame:
     """Row count and missing values per column, in one pass over the table.
 
     A value is missing when it is null, or NaN in a float or double column;
-    the text 'NaN' in a string column is not missing.  Returns one row per
-    column: ``n_rows, column_name, n_missing``.
+    the text 'NaN' in a string column is not missing.  Returns one row:
+    ``n_rows`` and ``columns``, an array of ``(column_name, n_missing)``.
     """
     fields = df.schema.fields
     counts = df.agg(
-        F.count("*").alias("__n_rows"),
+        F.count("*").alias("n_rows"),
         *[F.count_if(_missing(f)).alias(f"__m{i}") for i, f in enumerate(fields)],
     )
-    pairs = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"__m{i}").alias("n_missing"))
-             for i, f in enumerate(fields)]
-    return counts.select(
-        F.col("__n_rows").alias("n_rows"), F.inline(F.array(*pairs))
-    )
+    entries = [
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f"__m{i}").alias("n_missing"))
+        for i, f in enumerate(fields)
+    ]
+    return counts.select("n_rows", F.array(*entries).alias("columns"))
+
+
+def null_profile(df: DataFrame) -> DataFrame:
+    """One row per column: ``n_rows, column_name, n_missing`` (see ``missing_value_counts``)."""
+    return missing_value_counts(df).select("n_rows", F.inline("columns"))
