@@ -7,7 +7,7 @@ that write tables put them in a fresh folder under the session's shared
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import approx, codes, geo, profiles, quality, reports
+from blotter.plans import approx, codes, geo, ingest, profiles, quality, reports
 from blotter.sources.workspace import work_dir
 from blotter.sources.raw import (
     raw_census,
@@ -15,6 +15,7 @@ from blotter.sources.raw import (
     raw_income,
     raw_incidents,
     raw_stations,
+    raw_table,
 )
 
 
@@ -42,15 +43,20 @@ def income_per_capita(spark: SparkSession, root: str) -> DataFrame:
     return reports.income_per_capita(raw_income(spark, root), raw_census(spark, root))
 
 
+def code_list(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed modus operandi code list of a data root."""
+    return reports.parse_code_lines(raw_code_lines(spark, root))
+
+
 def weapon_mentions_by_station(spark: SparkSession, root: str) -> DataFrame:
     return reports.weapon_mentions_by_station(
-        raw_incidents(spark, root), raw_stations(spark, root), raw_code_lines(spark, root)
+        raw_incidents(spark, root), raw_stations(spark, root), code_list(spark, root)
     )
 
 
 def weapon_incidents_by_station(spark: SparkSession, root: str) -> DataFrame:
     return reports.weapon_incidents_by_station(
-        raw_incidents(spark, root), raw_stations(spark, root), raw_code_lines(spark, root)
+        raw_incidents(spark, root), raw_stations(spark, root), code_list(spark, root)
     )
 
 
@@ -252,3 +258,17 @@ def approx_distance_median_by_division(spark: SparkSession, root: str) -> DataFr
 
 def sample_incidents_by_area(spark: SparkSession, root: str) -> DataFrame:
     return approx.sample_incidents_by_area(raw_incidents(spark, root))
+
+
+# Table maintenance ------------------------------------------------------------
+
+def store_incidents_by_year(spark: SparkSession, root: str) -> DataFrame:
+    out = work_dir(spark, "store_incidents_by_year")
+    return ingest.store_incidents_by_year(raw_incidents(spark, root), out)
+
+
+def upsert_incidents(spark: SparkSession, root: str) -> DataFrame:
+    out = work_dir(spark, "upsert_incidents")
+    return ingest.upsert_incidents(
+        spark, raw_table(spark, root, "crime_2010_2019"), raw_table(spark, root, "crime_2020_2025"), out
+    )

@@ -274,7 +274,13 @@ def income_per_capita(income_raw: DataFrame, census: DataFrame) -> DataFrame:
     and a ZIP repeated in either table gives one row per pair.  All rows,
     ascending, nulls first.
     """
-    income = income_raw.select("zip_code", parse_currency("income_text").alias("income"))
+    income = income_raw.select("zip_code", parse_currency("income_text").alias("median_income"))
+    return income_per_capita_parsed(income, census)
+
+
+def income_per_capita_parsed(income: DataFrame, census: DataFrame) -> DataFrame:
+    """``income_per_capita`` from an income table whose ``median_income`` is already a number."""
+    income = income.select("zip_code", F.col("median_income").alias("income"))
     joined = income.join(
         census.select("zip_code", "total_households", "total_population"), "zip_code", "inner"
     )
@@ -364,7 +370,7 @@ def _top_divisions(per_key: DataFrame, count_col: str, n: int) -> DataFrame:
 def weapon_mentions_by_station(
     incidents: DataFrame,
     stations: DataFrame,
-    code_lines: DataFrame,
+    codes: DataFrame,
     keywords: Sequence[str] = WEAPON_KEYWORDS,
     n: int = 21,
     max_codes: int = DIMENSION_MAX_ROWS,
@@ -383,7 +389,7 @@ def weapon_mentions_by_station(
     When the weapon code set is too large to inline, the tokens are exploded
     and joined instead.
     """
-    weapon_rows = weapon_code_rows(parse_code_lines(code_lines), keywords)
+    weapon_rows = weapon_code_rows(codes, keywords)
     paired = incidents_at_stations(
         incidents.select("area_name", "lat", "lon", "mocodes"), stations, cos_of_degrees=True
     )
@@ -419,7 +425,7 @@ def weapon_mentions_by_station(
 
 def weapon_incident_flags(
     paired: DataFrame,
-    code_lines: DataFrame,
+    codes: DataFrame,
     keywords: Sequence[str] = WEAPON_KEYWORDS,
     max_codes: int = DIMENSION_MAX_ROWS,
 ) -> DataFrame:
@@ -430,7 +436,7 @@ def weapon_incident_flags(
     codes it holds.  When the code set is too large to inline, rows are tagged
     with an id, exploded, joined to the codes and de-duplicated on the id.
     """
-    codes = weapon_code_rows(parse_code_lines(code_lines), keywords).select("code").distinct()
+    codes = weapon_code_rows(codes, keywords).select("code").distinct()
     if fits(codes, max_codes):
         weapon_codes = checked_array(codes, F.col("code"), max_codes)
         return paired.where(F.arrays_overlap(F.split("mocodes", " "), weapon_codes))
@@ -443,7 +449,7 @@ def weapon_incident_flags(
 def weapon_incidents_by_station(
     incidents: DataFrame,
     stations: DataFrame,
-    code_lines: DataFrame,
+    codes: DataFrame,
     keywords: Sequence[str] = WEAPON_KEYWORDS,
     n: int = 21,
 ) -> DataFrame:
@@ -456,7 +462,7 @@ def weapon_incidents_by_station(
     paired = incidents_at_stations(
         incidents.select("area_name", "lat", "lon", "mocodes"), stations, cos_of_degrees=False
     )
-    hits = weapon_incident_flags(paired, code_lines, keywords)
+    hits = weapon_incident_flags(paired, codes, keywords)
     per_key = hits.groupBy("area_name").agg(
         F.avg("distance_km").alias("avg_distance_km"), F.count("*").alias("n_incidents")
     )

@@ -12,7 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
+# Spark's CSV writer trims white space around values unless told not to; the
+# feed pads values with spaces, so both directions keep them.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def table_path(root: str, name: str) -> str:
