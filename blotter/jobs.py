@@ -7,7 +7,7 @@ that write tables put them in a fresh folder under the session's shared
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import approx, codes, geo, ingest, profiles, quality, reports
+from blotter.plans import approx, codes, geo, ingest, models, profiles, quality, reports
 from blotter.sources.workspace import work_dir
 from blotter.sources.raw import (
     raw_census,
@@ -272,3 +272,25 @@ def upsert_incidents(spark: SparkSession, root: str) -> DataFrame:
     return ingest.upsert_incidents(
         spark, raw_table(spark, root, "crime_2010_2019"), raw_table(spark, root, "crime_2020_2025"), out
     )
+
+
+# Models ----------------------------------------------------------------------
+
+def kmeans_incident_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    return models.kmeans_incident_hotspots(raw_incidents(spark, root))
+
+
+def closure_prediction(spark: SparkSession, root: str) -> DataFrame:
+    return models.closure_prediction(raw_incidents(spark, root))
+
+
+def weapon_involvement_prediction(spark: SparkSession, root: str) -> DataFrame:
+    return models.weapon_involvement_prediction(raw_incidents(spark, root))
+
+
+def victim_age_imputation(spark: SparkSession, root: str) -> DataFrame:
+    return models.victim_age_imputation(raw_incidents(spark, root))
+
+
+def incident_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.incident_volume_forecast(raw_incidents(spark, root))
