@@ -43,6 +43,10 @@ def income_per_capita(spark: SparkSession, root: str) -> DataFrame:
     return reports.income_per_capita(raw_income(spark, root), raw_census(spark, root))
 
 
+def income_per_capita_bands(spark: SparkSession, root: str) -> DataFrame:
+    return reports.income_per_capita_bands(raw_income(spark, root), raw_census(spark, root))
+
+
 def code_list(spark: SparkSession, root: str) -> DataFrame:
     """The parsed modus operandi code list of a data root."""
     return reports.parse_code_lines(raw_code_lines(spark, root))

@@ -26,6 +26,7 @@ from blotter.functions import (
     parse_currency,
     per_capita,
     planar_km,
+    range_label,
     signed_int,
     split_first,
     station_key,
@@ -311,6 +312,25 @@ ORDER BY income_per_capita ASC NULLS FIRST
 """
 
 
+# Income-per-person bands: upper bounds (exclusive) and labels; null is 'unknown'.
+INCOME_BAND_BOUNDS = (20_000, 40_000, 80_000)
+INCOME_BAND_LABELS = ("under 20k", "20k-40k", "40k-80k", "80k and over")
+
+
+def income_per_capita_bands(income_raw: DataFrame, census: DataFrame) -> DataFrame:
+    """Rows of the income-per-person report counted by income band."""
+    rows = income_per_capita(income_raw, census)
+    band = range_label("income_per_capita", INCOME_BAND_BOUNDS, INCOME_BAND_LABELS, "unknown")
+    return rows.groupBy(band.alias("band")).agg(F.count("*").alias("n_rows"))
+
+
+INCOME_PER_CAPITA_BANDS_SQL = f"""
+SELECT CASE WHEN v IS NULL THEN 'unknown' WHEN v < 20000 THEN 'under 20k' WHEN v < 40000 THEN '20k-40k'
+            WHEN v < 80000 THEN '40k-80k' ELSE '80k and over' END AS band, count(*) AS n_rows
+FROM (SELECT income_per_capita AS v FROM ({INCOME_PER_CAPITA_SQL})) GROUP BY 1
+"""
+
+
 # --------------------------------------------------------------------------
 # Weapon-related incidents by police division
 # --------------------------------------------------------------------------
