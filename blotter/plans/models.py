@@ -180,7 +180,7 @@ AGE_GROUP_LEVELS = (
 QUANTILE_ACCURACY = 10_000
 
 
-def victim_age_imputation(incidents: DataFrame, min_support: int = 5) -> DataFrame:
+def victim_age_imputation(incidents: DataFrame, min_support: int = 100) -> DataFrame:
     """Estimates the victim age where it is 0, missing or invalid.
 
     The estimate is the median recorded age (1 to 120) of the most specific
