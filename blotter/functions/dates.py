@@ -6,6 +6,11 @@ of exactly that shape (two-digit month and day, four-digit year, two-digit
 '02/30/2016 12:00:00 AM', '3/4/2015 12:00:00 AM' and '2016-03-04' are not
 dates.  Parsing uses ``try_to_timestamp``, which gives null instead of raising
 under ANSI mode.
+
+``strict_date`` avoids the formatter altogether: once a regular expression has
+checked the shape (including the month, day, hour, minute and second ranges),
+the date is built with integer date arithmetic and rejected when the day is
+past the end of its month.  This keeps the whole expression in generated code.
 """
 
 from pyspark.sql import Column
@@ -15,6 +20,10 @@ STRICT_DATE_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 
 # The shape a strict date must have before it is parsed.
 STRICT_DATE_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)$"
+# The same shape with month 01-12, day 01-31, hour 01-12, minutes and seconds 00-59.
+STRICT_DATE_RANGES = (
+    r"^(0[1-9]|1[0-2])/(0[1-9]|[12]\d|3[01])/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d (AM|PM)$"
+)
 
 
 def _c(col: Column | str) -> Column:
@@ -31,8 +40,17 @@ def strict_timestamp(col: Column | str) -> Column:
 
 
 def strict_date(col: Column | str) -> Column:
-    """The calendar date of a strict date text, else null."""
-    return F.to_date(strict_timestamp(col))
+    """The calendar date of a strict date text, else null.
+
+    Gives the same dates as ``to_date(strict_timestamp(col))``.
+    """
+    text = _c(col)
+    year = F.substring(text, 7, 4).cast("int")
+    month = F.substring(text, 1, 2).cast("int")
+    day = F.substring(text, 4, 2).cast("int")
+    shaped = text.rlike(STRICT_DATE_RANGES) & (year >= 1)
+    first = F.make_date(F.when(shaped, year), F.when(shaped, month), F.lit(1))
+    return F.when(shaped & (day <= F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))
 
 
 def token_year(col: Column | str) -> Column:

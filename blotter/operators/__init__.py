@@ -4,6 +4,7 @@ from blotter.operators.aggregate import count_where, missing_value_counts, null_
 from blotter.operators.lookup import (
     DIMENSION_MAX_ROWS,
     SizeBoundExceeded,
+    bounded_count,
     broadcast_if_small,
     checked_array,
     checked_map,
@@ -16,6 +17,7 @@ from blotter.operators.ranking import top_k_per_group
 __all__ = [
     "DIMENSION_MAX_ROWS",
     "SizeBoundExceeded",
+    "bounded_count",
     "broadcast_if_small",
     "checked_array",
     "checked_map",

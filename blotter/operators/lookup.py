@@ -26,6 +26,17 @@ def fits(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def bounded_count(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> int:
+    """The row count of ``df``; raises ``SizeBoundExceeded`` above ``max_rows``.
+
+    Reads at most ``max_rows + 1`` rows.
+    """
+    n = df.limit(max_rows + 1).count()
+    if n > max_rows:
+        raise SizeBoundExceeded(f"table larger than {max_rows} rows cannot be inlined")
+    return n
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it is proven small, else ``df`` for a shuffle join."""
     return F.broadcast(df) if fits(df, max_rows) else df
@@ -38,8 +49,7 @@ def checked_array(df: DataFrame, element: Column, max_rows: int = DIMENSION_MAX_
     tasks like a broadcast.  Raises ``SizeBoundExceeded`` when ``df`` is larger
     than ``max_rows``.
     """
-    if not fits(df, max_rows):
-        raise SizeBoundExceeded(f"table larger than {max_rows} rows cannot be inlined")
+    bounded_count(df, max_rows)
     return df.select(F.collect_list(element)).scalar()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import located, planar_km, range_label, station_key, upper_key
-from blotter.operators import DIMENSION_MAX_ROWS, checked_array
+from blotter.operators import DIMENSION_MAX_ROWS, bounded_count, checked_array
 from blotter.plans import sql_text as q
 from blotter.plans.reports import incidents_at_stations
 
@@ -72,16 +72,28 @@ FROM p GROUP BY 1, 2
 """
 
 
-def _station_list(stations: DataFrame, max_rows: int) -> Column:
-    """All stations as one inlined array of (slat, slon, station_id, division, skey)."""
-    element = F.struct(
+# Up to this many stations the nearest-station search is unrolled into one
+# compiled expression; beyond it a per-row lambda over the station array is used.
+UNROLLED_STATIONS_MAX = 1_000
+
+
+def _station_element() -> Column:
+    return F.struct(
         F.col("lat").alias("slat"),
         F.col("lon").alias("slon"),
         F.col("station_id").alias("station_id"),
         F.col("division").alias("division"),
         station_key("division").alias("skey"),
     )
-    return checked_array(stations, element, max_rows)
+
+
+def _candidate(station: Column) -> Column:
+    return F.struct(
+        planar_km(F.col("lat"), F.col("lon"), station["slat"], station["slon"]).alias("distance_km"),
+        station["station_id"].alias("station_id"),
+        station["division"].alias("division"),
+        station["skey"].alias("skey"),
+    )
 
 
 def with_nearest_station(
@@ -91,21 +103,24 @@ def with_nearest_station(
     station closest to each located incident, ties by station id.
 
     Keeps located incidents only (both coordinates present, not (0, 0)).  Every
-    station is a candidate, whatever the incident's recorded area.
+    station is a candidate, whatever the incident's recorded area.  The
+    station table (size-checked) is inlined as one array; for up to
+    ``UNROLLED_STATIONS_MAX`` stations the candidates are unrolled into a
+    single ``least`` over indexed array elements, which compiles to plain
+    code, otherwise ``array_min`` over a ``transform`` of the array is used.
     """
-    rows = incidents.where(located("lat", "lon")).withColumn(
-        "__stations", _station_list(stations, max_stations)
-    )
-    candidates = F.transform(
-        "__stations",
-        lambda s: F.struct(
-            planar_km(F.col("lat"), F.col("lon"), s["slat"], s["slon"]).alias("distance_km"),
-            s["station_id"].alias("station_id"),
-            s["division"].alias("division"),
-            s["skey"].alias("skey"),
-        ),
-    )
-    return rows.withColumn("nearest", F.array_min(candidates)).drop("__stations")
+    n = bounded_count(stations, max_stations)
+    station_array = stations.select(F.collect_list(_station_element())).scalar()
+    rows = incidents.where(located("lat", "lon")).withColumn("__stations", station_array)
+    if 2 <= n <= UNROLLED_STATIONS_MAX:
+        candidates = []
+        for i in range(n):
+            station = F.get(F.col("__stations"), i)
+            candidates.append(F.when(station.isNotNull(), _candidate(station)))
+        nearest = F.least(*candidates)
+    else:
+        nearest = F.array_min(F.transform("__stations", _candidate))
+    return rows.withColumn("nearest", nearest).drop("__stations")
 
 
 def nearest_station_per_incident(incidents: DataFrame, stations: DataFrame) -> DataFrame:

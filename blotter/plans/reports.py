@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from blotter.functions import (
     age_group,
-    code_tokens,
     contains_any,
     off_null_island,
     parse_currency,
@@ -38,7 +37,6 @@ from blotter.operators import (
     DIMENSION_MAX_ROWS,
     broadcast_if_small,
     checked_array,
-    checked_map,
     fits,
     rate_by,
     top_k_per_group,
@@ -403,37 +401,24 @@ def weapon_mentions_by_station(
     the cosine of the latitude's degree number taken as radians.  Keeps the
     ``n`` divisions with most mentions.
 
-    Each incident's number of mentions is computed in place from a map of
-    weapon code to its number of code-list rows, so the incident rows are
-    neither exploded nor shuffled before the final per-division aggregate.
-    When the weapon code set is too large to inline, the tokens are exploded
-    and joined instead.
+    Each incident's code tokens are exploded and looked up in the weapon code
+    counts (code, number of code-list rows) with a broadcast hash join, so
+    the incident rows are never shuffled before the final per-division
+    aggregate, which is combined map-side.
     """
     weapon_rows = weapon_code_rows(codes, keywords)
     paired = incidents_at_stations(
         incidents.select("area_name", "lat", "lon", "mocodes"), stations, cos_of_degrees=True
     )
     counts = weapon_rows.groupBy("code").agg(F.count("*").alias("n_rows"))
-    if fits(counts, max_codes):
-        weights = checked_map(counts, F.col("code"), F.col("n_rows"), max_codes)
-        per_row = paired.withColumn("__weights", weights).withColumn(
-            "n_mentions",
-            F.aggregate(
-                code_tokens("mocodes", keep_empty=True),
-                F.lit(0).cast("bigint"),
-                lambda acc, token: acc + F.coalesce(F.try_element_at(F.col("__weights"), token), F.lit(0)),
-            ),
-        )
-    else:
-        exploded = paired.withColumn("__token", F.explode(F.split("mocodes", " ")))
-        per_row = exploded.join(counts, exploded["__token"] == counts["code"], "inner").withColumnRenamed(
-            "n_rows", "n_mentions"
-        )
-    per_row = per_row.where(F.col("n_mentions") > 0)
-    per_key = per_row.groupBy("area_name").agg(
-        F.sum("n_mentions").alias("n_mentions"),
-        F.sum(F.col("n_mentions") * F.col("distance_km")).alias("__weighted"),
-        F.sum(F.when(F.col("distance_km").isNotNull(), F.col("n_mentions"))).alias("__measured"),
+    tokens = paired.withColumn("__token", F.explode(F.split("mocodes", " ")))
+    matched = tokens.join(
+        broadcast_if_small(counts, max_codes), tokens["__token"] == counts["code"], "inner"
+    )
+    per_key = matched.groupBy("area_name").agg(
+        F.sum("n_rows").alias("n_mentions"),
+        F.sum(F.col("n_rows") * F.col("distance_km")).alias("__weighted"),
+        F.sum(F.when(F.col("distance_km").isNotNull(), F.col("n_rows"))).alias("__measured"),
     )
     per_key = per_key.select(
         "area_name",

@@ -131,3 +131,17 @@ def test_code_list_parsing(codes):
     assert sorted(rows_of(codes), key=repr) == sorted([
         ("0100", "Pointed a handgun"), ("0200", "Weapon concealed"), ("0300", " Two spaces"),
         ("0400", "Attack had begun"), ("0500", None)], key=repr)
+
+
+def test_nearest_station_unrolled_and_lambda_forms_agree(spark, incidents, stations):
+    from blotter.plans import geo
+
+    unrolled = rows_of(geo.nearest_station_per_incident(incidents, stations))
+    limit = geo.UNROLLED_STATIONS_MAX
+    try:
+        geo.UNROLLED_STATIONS_MAX = 1
+        by_lambda = rows_of(geo.nearest_station_per_incident(incidents, stations))
+    finally:
+        geo.UNROLLED_STATIONS_MAX = limit
+    assert unrolled == by_lambda
+    assert {r[0] for r in unrolled} == {"1", "2", "3", "5", "6", "7", "10", "11", "12"}

@@ -47,12 +47,16 @@ def test_ranking_uses_per_group_limit(spark, root_tiny):
     assert "WindowGroupLimit" in plan
 
 
-def test_weapon_reports_broadcast_stations_and_do_not_explode(spark, root_tiny):
+def test_weapon_reports_broadcast_the_small_tables(spark, root_tiny):
     for name in ("weapon_mentions_by_station", "weapon_incidents_by_station"):
         plan = plan_of(getattr(jobs, name)(spark, root_tiny))
         assert "BroadcastHashJoin" in plan
         assert "SortMergeJoin" not in plan
-        assert "Generate" not in plan
+
+
+def test_weapon_incidents_test_codes_in_place(spark, root_tiny):
+    plan = plan_of(jobs.weapon_incidents_by_station(spark, root_tiny))
+    assert "Generate" not in plan and "arrays_overlap" in plan
 
 
 def test_nearest_station_needs_no_join(spark, root_tiny):
