@@ -37,9 +37,16 @@ def bounded_count(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> int:
     return n
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it is proven small, else ``df`` for a shuffle join."""
-    return F.broadcast(df) if fits(df, max_rows) else df
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS, bounded_by: DataFrame | None = None
+) -> DataFrame:
+    """``broadcast(df)`` when it is proven small, else ``df`` for a shuffle join.
+
+    ``bounded_by`` names a table with at least as many rows as ``df`` (the
+    table ``df`` was filtered or aggregated from); checking it instead avoids
+    running ``df``'s own aggregation just to count it.
+    """
+    return F.broadcast(df) if fits(df if bounded_by is None else bounded_by, max_rows) else df
 
 
 def checked_array(df: DataFrame, element: Column, max_rows: int = DIMENSION_MAX_ROWS) -> Column:

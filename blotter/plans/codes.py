@@ -105,7 +105,7 @@ def unknown_mo_codes(incidents: DataFrame, code_lines: DataFrame) -> DataFrame:
         F.explode(F.array_distinct("tokens")).alias("mo_code"), "tokens"
     ).select(
         "mo_code",
-        F.size(F.filter("tokens", lambda t: t == F.col("mo_code"))).alias("n_on_row"),
+        (F.size("tokens") - F.size(F.array_remove("tokens", F.col("mo_code")))).alias("n_on_row"),
     )
     unknown = per_row.join(broadcast_if_small(known), per_row["mo_code"] == known["code"], "left_anti")
     return unknown.groupBy("mo_code").agg(
@@ -130,26 +130,18 @@ def distinct_tokens(incidents: DataFrame) -> DataFrame:
 def mo_code_cooccurrence(incidents: DataFrame) -> DataFrame:
     """How many incident rows hold each unordered pair of two different tokens.
 
-    Pairs are formed within each row from its sorted distinct tokens (at most
-    n(n-1)/2 per row of n tokens), then counted with a partial aggregate.
+    Pairs are formed within each row from its sorted distinct tokens: each
+    token at position p is paired with the tokens after it (at most
+    n(n-1)/2 pairs per row of n tokens).  Both steps are generators over the
+    row's own array, so no lambda is evaluated and no rows are joined; the
+    pairs are then counted with a partial aggregate.
     """
     items = distinct_tokens(incidents).where(F.size("items") > 1)
-    pairs = items.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "items",
-                    lambda x, i: F.transform(
-                        F.slice("items", i + 2, F.size("items")),
-                        lambda y: F.struct(x.alias("code_a"), y.alias("code_b")),
-                    ),
-                )
-            )
-        ).alias("pair")
+    firsts = items.select("items", F.posexplode("items").alias("pos", "code_a"))
+    pairs = firsts.select(
+        "code_a", F.explode(F.slice("items", F.col("pos") + 2, F.size("items"))).alias("code_b")
     )
-    return pairs.groupBy(
-        F.col("pair.code_a").alias("code_a"), F.col("pair.code_b").alias("code_b")
-    ).agg(F.count("*").alias("n_incident_rows"))
+    return pairs.groupBy("code_a", "code_b").agg(F.count("*").alias("n_incident_rows"))
 
 
 MO_CODE_COOCCURRENCE_SQL = f"""

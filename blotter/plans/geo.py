@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import located, planar_km, range_label, station_key, upper_key
+from blotter.functions.geo import KM_PER_DEGREE
 from blotter.operators import DIMENSION_MAX_ROWS, bounded_count, checked_array
 from blotter.plans import sql_text as q
 from blotter.plans.reports import incidents_at_stations
@@ -73,8 +74,9 @@ FROM p GROUP BY 1, 2
 
 
 # Up to this many stations the nearest-station search is unrolled into one
-# compiled expression; beyond it a per-row lambda over the station array is used.
-UNROLLED_STATIONS_MAX = 1_000
+# compiled expression over the station values; beyond it a per-row lambda over
+# the station array (a scalar subquery) is used instead.
+UNROLLED_STATIONS_MAX = 256
 
 
 def _station_element() -> Column:
@@ -87,12 +89,35 @@ def _station_element() -> Column:
     )
 
 
-def _candidate(station: Column) -> Column:
+def _candidate(slat: Column, slon: Column, station_id: Column, division: Column, skey: Column) -> Column:
     return F.struct(
-        planar_km(F.col("lat"), F.col("lon"), station["slat"], station["slon"]).alias("distance_km"),
-        station["station_id"].alias("station_id"),
-        station["division"].alias("division"),
-        station["skey"].alias("skey"),
+        planar_km(F.col("lat"), F.col("lon"), slat, slon).alias("distance_km"),
+        station_id.cast("int").alias("station_id"),
+        division.cast("string").alias("division"),
+        skey.cast("string").alias("skey"),
+    )
+
+
+def _sql_number(value) -> str:
+    return "CAST(NULL AS DOUBLE)" if value is None else f"{float(value)!r}D"
+
+
+def _sql_text(value) -> str:
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _candidate_sql(station) -> str:
+    """One station's candidate struct as SQL text, with its values as literals."""
+    slat, slon = _sql_number(station.slat), _sql_number(station.slon)
+    station_id = "CAST(NULL AS INT)" if station.station_id is None else f"CAST({int(station.station_id)} AS INT)"
+    distance = (
+        f"{KM_PER_DEGREE!r}D * sqrt(pow(lat - {slat}, 2) + pow((lon - {slon}) * cos(radians({slat})), 2))"
+    )
+    return (
+        f"named_struct('distance_km', {distance}, 'station_id', {station_id}, "
+        f"'division', {_sql_text(station.division)}, 'skey', {_sql_text(station.skey)})"
     )
 
 
@@ -103,24 +128,37 @@ def with_nearest_station(
     station closest to each located incident, ties by station id.
 
     Keeps located incidents only (both coordinates present, not (0, 0)).  Every
-    station is a candidate, whatever the incident's recorded area.  The
-    station table (size-checked) is inlined as one array; for up to
-    ``UNROLLED_STATIONS_MAX`` stations the candidates are unrolled into a
-    single ``least`` over indexed array elements, which compiles to plain
-    code, otherwise ``array_min`` over a ``transform`` of the array is used.
+    station is a candidate, whatever the incident's recorded area.
+
+    Up to ``UNROLLED_STATIONS_MAX`` stations, their values are fetched once
+    with a bounded read (as a broadcast would fetch them) and the search
+    becomes a single ``least`` over one candidate struct per station, which
+    compiles to plain code.  Larger station tables, after a bounded count
+    against ``max_stations``, are inlined as an array-valued scalar subquery
+    and searched with ``array_min`` over a ``transform``.
     """
-    n = bounded_count(stations, max_stations)
+    rows = incidents.where(located("lat", "lon"))
+    # One bounded read both proves the table small and fetches its values.
+    values = stations.select(_station_element().alias("s")).select("s.*").limit(
+        UNROLLED_STATIONS_MAX + 1
+    ).collect()
+    if 2 <= len(values) <= UNROLLED_STATIONS_MAX:
+        candidates = ", ".join(_candidate_sql(v) for v in values)
+        # One SQL expression, parsed once: building it column by column would
+        # cost one driver-to-JVM call per node.
+        return rows.withColumn("nearest", F.expr(f"least({candidates})"))
+    bounded_count(stations, max_stations)
     station_array = stations.select(F.collect_list(_station_element())).scalar()
-    rows = incidents.where(located("lat", "lon")).withColumn("__stations", station_array)
-    if 2 <= n <= UNROLLED_STATIONS_MAX:
-        candidates = []
-        for i in range(n):
-            station = F.get(F.col("__stations"), i)
-            candidates.append(F.when(station.isNotNull(), _candidate(station)))
-        nearest = F.least(*candidates)
-    else:
-        nearest = F.array_min(F.transform("__stations", _candidate))
-    return rows.withColumn("nearest", nearest).drop("__stations")
+    searched = rows.withColumn("__stations", station_array).withColumn(
+        "nearest",
+        F.array_min(
+            F.transform(
+                "__stations",
+                lambda s: _candidate(s["slat"], s["slon"], s["station_id"], s["division"], s["skey"]),
+            )
+        ),
+    )
+    return searched.drop("__stations")
 
 
 def nearest_station_per_incident(incidents: DataFrame, stations: DataFrame) -> DataFrame:

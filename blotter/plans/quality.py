@@ -229,10 +229,13 @@ WHERE total_population > 0 AND (median_age IS NULL OR isnan(median_age))
 # --------------------------------------------------------------------------
 
 def failed_checks(checks: list[tuple[str, Column]]) -> Column:
-    """Names of the checks whose condition is true, as an array (empty when none)."""
-    return F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull()
-    )
+    """Names of the checks whose condition is true, as an array (empty when none).
+
+    Built by concatenating one-element or empty arrays rather than filtering
+    with a lambda, so the checks stay in generated code.
+    """
+    empty = F.array().cast("array<string>")
+    return F.concat(*[F.when(cond, F.array(F.lit(name))).otherwise(empty) for name, cond in checks])
 
 
 def incident_checks() -> list[tuple[str, Column]]:

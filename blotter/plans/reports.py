@@ -36,7 +36,6 @@ from blotter.functions import (
 from blotter.operators import (
     DIMENSION_MAX_ROWS,
     broadcast_if_small,
-    checked_array,
     fits,
     rate_by,
     top_k_per_group,
@@ -413,7 +412,9 @@ def weapon_mentions_by_station(
     counts = weapon_rows.groupBy("code").agg(F.count("*").alias("n_rows"))
     tokens = paired.withColumn("__token", F.explode(F.split("mocodes", " ")))
     matched = tokens.join(
-        broadcast_if_small(counts, max_codes), tokens["__token"] == counts["code"], "inner"
+        broadcast_if_small(counts, max_codes, bounded_by=codes),
+        tokens["__token"] == counts["code"],
+        "inner",
     )
     per_key = matched.groupBy("area_name").agg(
         F.sum("n_rows").alias("n_mentions"),
@@ -441,13 +442,14 @@ def weapon_incident_flags(
     codes it holds.  When the code set is too large to inline, rows are tagged
     with an id, exploded, joined to the codes and de-duplicated on the id.
     """
-    codes = weapon_code_rows(codes, keywords).select("code").distinct()
+    weapon = weapon_code_rows(codes, keywords).select("code").distinct()
+    # The code list bounds the weapon code set; checking it needs no aggregation.
     if fits(codes, max_codes):
-        weapon_codes = checked_array(codes, F.col("code"), max_codes)
+        weapon_codes = weapon.select(F.collect_list("code")).scalar()
         return paired.where(F.arrays_overlap(F.split("mocodes", " "), weapon_codes))
     tagged = paired.withColumn("__row", F.monotonically_increasing_id())
     exploded = tagged.withColumn("__token", F.explode(F.split("mocodes", " ")))
-    hits = exploded.join(codes, exploded["__token"] == codes["code"], "left_semi")
+    hits = exploded.join(weapon, exploded["__token"] == weapon["code"], "left_semi")
     return hits.dropDuplicates(["__row"]).drop("__row", "__token")
 
 
