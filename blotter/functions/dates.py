@@ -42,15 +42,17 @@ def strict_timestamp(col: Column | str) -> Column:
 def strict_date(col: Column | str) -> Column:
     """The calendar date of a strict date text, else null.
 
-    Gives the same dates as ``to_date(strict_timestamp(col))``.
+    Gives the same dates as ``to_date(strict_timestamp(col))``.  The shape
+    test runs once; the month is clamped to 1..12 before ``make_date`` so the
+    date arithmetic never raises on text that is then rejected.
     """
     text = _c(col)
-    year = F.substring(text, 7, 4).cast("int")
-    month = F.substring(text, 1, 2).cast("int")
-    day = F.substring(text, 4, 2).cast("int")
-    shaped = text.rlike(STRICT_DATE_RANGES) & (year >= 1)
-    first = F.make_date(F.when(shaped, year), F.when(shaped, month), F.lit(1))
-    return F.when(shaped & (day <= F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))
+    year = F.substring(text, 7, 4).try_cast("int")
+    month = F.least(F.greatest(F.substring(text, 1, 2).try_cast("int"), F.lit(1)), F.lit(12))
+    day = F.substring(text, 4, 2).try_cast("int")
+    first = F.make_date(year, month, F.lit(1))
+    valid = text.rlike(STRICT_DATE_RANGES) & (year >= 1) & (day <= F.dayofmonth(F.last_day(first)))
+    return F.when(valid, F.date_add(first, day - 1))
 
 
 def token_year(col: Column | str) -> Column:

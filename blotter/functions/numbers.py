@@ -18,22 +18,25 @@ def signed_int(col: Column | str) -> Column:
 
     Surrounding white space is ignored.  Anything else ('24.5', 'abc', 'NaN',
     empty, null) gives null.  Values beyond the long range saturate at its ends
-    instead of becoming null, so they still compare correctly.
+    instead of becoming null, so they still compare correctly.  The pattern is
+    matched once: an empty extract means no match.
     """
-    text = _c(col)
-    digits = F.regexp_extract(text, SIGNED_INT_PATTERN, 1)
+    digits = F.regexp_extract(_c(col), SIGNED_INT_PATTERN, 1)
     value = digits.try_cast("bigint")
     overflow = F.when(digits.startswith("-"), F.lit(-(2**63))).otherwise(F.lit(2**63 - 1))
-    return F.when(text.rlike(SIGNED_INT_PATTERN), F.coalesce(value, overflow))
+    return F.when(digits != "", F.coalesce(value, overflow))
+
+
+def _digits_value(col: Column | str) -> Column:
+    """Value of digit-only text (white space around allowed); null otherwise or beyond long."""
+    digits = F.regexp_extract(_c(col), DIGITS_PATTERN, 1)
+    return F.when(digits != "", digits.try_cast("bigint"))
 
 
 def recorded_age(col: Column | str, low: int = 1, high: int = 120) -> Column:
     """Age from digit-only text when it lies in [low, high]; 0 means not recorded."""
-    text = _c(col)
-    value = F.regexp_extract(text, DIGITS_PATTERN, 1).try_cast("bigint")
-    return F.when(
-        text.rlike(DIGITS_PATTERN) & value.between(low, high), value.cast("int")
-    )
+    value = _digits_value(col)
+    return F.when(value.between(low, high), value.cast("int"))
 
 
 def clock_minutes(col: Column | str) -> Column:
@@ -42,9 +45,8 @@ def clock_minutes(col: Column | str) -> Column:
     Valid text is digits only (white space around allowed), at most 2359, with
     the last two digits below 60; anything else gives null.
     """
-    text = _c(col)
-    value = F.regexp_extract(text, DIGITS_PATTERN, 1).try_cast("bigint")
-    ok = text.rlike(DIGITS_PATTERN) & (value <= 2359) & (value % 100 < 60)
+    value = _digits_value(col)
+    ok = (value <= 2359) & (value % 100 < 60)
     return F.when(ok, (F.floor(value / 100) * 60 + value % 100).cast("int"))
 
 

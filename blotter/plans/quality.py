@@ -238,9 +238,16 @@ def failed_checks(checks: list[tuple[str, Column]]) -> Column:
     return F.concat(*[F.when(cond, F.array(F.lit(name))).otherwise(empty) for name, cond in checks])
 
 
-def incident_checks() -> list[tuple[str, Column]]:
-    """Row-level validity checks of an incident line, as (name, failing condition)."""
-    occurred, reported = strict_date("date_occ"), strict_date("date_reported")
+def incident_checks(
+    occurred: Column | None = None, reported: Column | None = None
+) -> list[tuple[str, Column]]:
+    """Row-level validity checks of an incident line, as (name, failing condition).
+
+    ``occurred`` and ``reported`` may name columns that already hold the
+    strict dates, so each date is parsed once.
+    """
+    occurred = strict_date("date_occ") if occurred is None else occurred
+    reported = strict_date("date_reported") if reported is None else reported
     age_text = strip("victim_age")
     age = signed_int("victim_age")
     lat, lon = F.col("lat"), F.col("lon")
@@ -266,7 +273,11 @@ def quarantine_invalid_incidents(incidents: DataFrame, out_root: str) -> DataFra
     (quarantined row, failed check): ``incident_id, check_name``, read back
     from the stored quarantine table.
     """
-    checked = incidents.withColumn("failed_checks", failed_checks(incident_checks()))
+    dated = incidents.withColumn("__occ", strict_date("date_occ")).withColumn(
+        "__rep", strict_date("date_reported")
+    )
+    checks = incident_checks(F.col("__occ"), F.col("__rep"))
+    checked = dated.withColumn("failed_checks", failed_checks(checks)).drop("__occ", "__rep")
     outcome = F.when(F.size("failed_checks") == 0, "clean").otherwise("quarantined")
     write_table(checked.withColumn("outcome", outcome), out_root, "validated", partition_by=["outcome"])
     quarantined = quarantine_table(incidents.sparkSession, out_root)
