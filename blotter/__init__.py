@@ -1,6 +1,6 @@
 """blotter: batch and streaming analytics over police incident reports on Spark.
 
-The package turns raw incident extracts and their reference tables (police
+The package turns raw incident extracts and their lookup tables (police
 stations, the modus operandi code list, census and income by ZIP code) into
 typed tables, quality reports and analytical reports.  Everything is expressed
 as Spark DataFrame plans, so the same code runs on a laptop and on a cluster.

@@ -34,12 +34,12 @@ def planar_km(
     lon0: Column | str,
     cos_of_degrees: bool = False,
 ) -> Column:
-    """Planar distance in km between (lat, lon) and a reference point (lat0, lon0).
+    """Planar distance in km between (lat, lon) and a fixed point (lat0, lon0).
 
     ``110.25 * sqrt((lat - lat0)^2 + ((lon - lon0) * cos(lat0))^2)``.  The
-    cosine is of ``lat0`` converted to radians.  ``cos_of_degrees=True`` keeps
-    the original reports' formula, which passes the degree number to the
-    cosine as if it were radians.
+    cosine is of ``lat0`` converted to radians.  ``cos_of_degrees=True`` passes
+    the degree number to the cosine as if it were radians, the formula of the
+    weapon-mentions report.
     """
     lat, lon, lat0, lon0 = _c(lat), _c(lon), _c(lat0), _c(lon0)
     scale = F.cos(lat0) if cos_of_degrees else F.cos(F.radians(lat0))

@@ -1,6 +1,6 @@
-"""Joins and lookups against small reference tables, with checked sizes.
+"""Joins and lookups against small lookup tables, with checked sizes.
 
-Reference tables (stations, the code list) are broadcast to every task so the
+Lookup tables (stations, the code list) are broadcast to every task so the
 large incident table is never shuffled for a join.  A table is only broadcast
 after a bounded count proves it small: ``df.limit(n + 1).count()`` reads at
 most ``n + 1`` rows.  Beyond the bound each operator falls back to a shuffle
@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest reference table broadcast or inlined into an expression.  The
+# Largest lookup table broadcast or inlined into an expression.  The
 # station and code tables hold tens to hundreds of rows.
 DIMENSION_MAX_ROWS = 100_000
 

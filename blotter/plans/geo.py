@@ -1,6 +1,6 @@
 """Geographic reports: distances to stations, nearest stations, bands and hot spots.
 
-Stations are a small reference table (tens of rows).  Reports that pair an
+Stations are a small lookup table (tens of rows).  Reports that pair an
 incident with its own division's station broadcast the station table after a
 size check.  Reports that need *every* station for each incident (the
 nearest station) inline the checked station list as one array and pick the
@@ -30,7 +30,8 @@ def incident_station_distance(incidents: DataFrame, stations: DataFrame) -> Data
 
     ``distance_km`` takes the cosine of the station latitude in degrees;
     ``distance_km_as_written`` passes the degree number to the cosine as
-    radians, as the original reports did.  Both are null when a coordinate is.
+    radians, as the weapon-mentions report does.  Both are null when a
+    coordinate is.
     """
     paired = incidents_at_stations(
         incidents.select("incident_id", "area_name", "lat", "lon"), stations

@@ -1,4 +1,4 @@
-"""Data-quality reports and cleaning jobs for the incident feed and its reference tables.
+"""Data-quality reports and cleaning jobs for the incident feed and its lookup tables.
 
 Row-level checks run in one pass as column expressions.  Duplicate detection
 uses Spark's hash aggregate with map-side combining, so a line repeated many
@@ -285,7 +285,7 @@ def quarantine_invalid_incidents(incidents: DataFrame, out_root: str) -> DataFra
 
 
 def clean_table(spark, out_root: str) -> DataFrame:
-    """The clean rows written by ``quarantine_invalid_incidents``, with their original columns."""
+    """The clean rows written by ``quarantine_invalid_incidents``, with their incident columns."""
     stored = spark.read.parquet(table_path(out_root, "validated"))
     return stored.where(F.col("outcome") == "clean").select(*INCIDENT_COLUMNS)
 

@@ -394,8 +394,8 @@ def weapon_mentions_by_station(
 ) -> DataFrame:
     """Per division, weapon-related code mentions and their mean station distance.
 
-    This is the original reports' computation: every (incident, code token,
-    code-list row) whose code's description mentions a keyword is a mention,
+    Every (incident, code token, code-list row) whose code's description
+    mentions a keyword is a mention,
     so an incident with two weapon codes counts twice, and the distance uses
     the cosine of the latitude's degree number taken as radians.  Keeps the
     ``n`` divisions with most mentions.
