@@ -183,12 +183,15 @@ def with_occurrence_year(incidents: DataFrame) -> DataFrame:
 def store_incidents_by_year(incidents: DataFrame, root: str, name: str = "incidents_by_year") -> DataFrame:
     """Writes the incident table split into one folder per occurrence year.
 
-    Rows without a year go to the null-year folder.  Each task writes its own
-    rows into the year folders it holds, so no year is gathered into one task;
-    filters on ``occ_year`` then read only the matching folders (partition
-    pruning).
+    Rows without a year go to the null-year folder.  The rows are rebalanced
+    on the year first (``rebalance`` hint): adaptive execution splits a heavy
+    year into several advisory-size tasks and merges light ones, so each
+    folder gets a few well-sized files instead of one file per input task,
+    and no year is gathered into a single task.  Filters on ``occ_year`` then
+    read only the matching folders (partition pruning).
     """
-    return write_table(with_occurrence_year(incidents), root, name, partition_by=["occ_year"])
+    rows = with_occurrence_year(incidents).hint("rebalance", "occ_year")
+    return write_table(rows, root, name, partition_by=["occ_year"])
 
 
 def upsert_incidents(
