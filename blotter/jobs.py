@@ -298,3 +298,11 @@ def victim_age_imputation(spark: SparkSession, root: str) -> DataFrame:
 
 def incident_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.incident_volume_forecast(raw_incidents(spark, root))
+
+
+def closure_rates_by_premise(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.closure_rates_by_premise(raw_incidents(spark, root))
+
+
+def repeat_locations(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.repeat_locations(raw_incidents(spark, root))

@@ -465,3 +465,56 @@ SELECT x.area AS area_a, y.area AS area_b, coalesce(d.dot, 0) / (x.norm * y.norm
 FROM nrm x JOIN nrm y ON x.area < y.area
 LEFT JOIN d ON d.area_a = x.area AND d.area_b = y.area
 """
+
+
+# --------------------------------------------------------------------------
+# Places
+# --------------------------------------------------------------------------
+
+def closure_rates_by_premise(incidents: DataFrame) -> DataFrame:
+    """Closed-case counts and percentage per kind of place; null places ignored."""
+    rows = incidents.where(F.col("premise_desc").isNotNull())
+    return rate_by(
+        rows, ["premise_desc"], is_closed("status_desc"),
+        matching="n_closed", total="n_total", pct="closed_pct",
+    ).select("premise_desc", "n_total", "n_closed", "closed_pct")
+
+
+CLOSURE_RATES_BY_PREMISE_SQL = f"""
+SELECT premise_desc, count(*) AS n_total, count_if({q.closed()}) AS n_closed,
+       {q.pct(f"count_if({q.closed()})", "count(*)")} AS closed_pct
+FROM {q.INCIDENTS} i WHERE premise_desc IS NOT NULL GROUP BY premise_desc
+"""
+
+
+def address_key(col: str = "location"):
+    """Street address with case ignored and every run of white space made one space."""
+    collapsed = F.regexp_replace(F.upper(F.col(col)), r"[ \t\n\x0B\f\r]+", " ")
+    key = F.btrim(collapsed, F.lit(" "))
+    return F.when(key != "", key)
+
+
+def repeat_locations(incidents: DataFrame, n: int = 50) -> DataFrame:
+    """The ``n`` street addresses with the most incidents, ties by address.
+
+    Addresses are compared with case ignored and runs of white space
+    collapsed, since the feed pads them with spaces.
+    """
+    counts = incidents.select(address_key("location").alias("location")).where(
+        F.col("location").isNotNull()
+    ).groupBy("location").agg(F.count("*").alias("n_incidents"))
+    order = [F.desc("n_incidents"), F.asc("location")]
+    top = counts.orderBy(*order).limit(n)
+    # The window runs over the n rows left after the limit.
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select("rank", "location", "n_incidents")
+
+
+REPEAT_LOCATIONS_SQL = f"""
+WITH c AS (
+  SELECT k AS location, count(*) AS n_incidents FROM (
+    SELECT NULLIF(trim(regexp_replace(upper(location), '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g'), ' '), '') AS k
+    FROM {q.INCIDENTS} i) WHERE k IS NOT NULL GROUP BY k),
+r AS (SELECT CAST(row_number() OVER (ORDER BY n_incidents DESC, location) AS INTEGER) AS rank, * FROM c)
+SELECT rank, location, n_incidents FROM r WHERE rank <= 50
+"""
