@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 STRICT_DATE_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 
-# The shape a strict date must have before it is parsed.
-STRICT_DATE_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)$"
-# The same shape with month 01-12, day 01-31, hour 01-12, minutes and seconds 00-59.
+# The shape a strict date must have: month 01-12, day 01-31, four-digit year,
+# hour 01-12, minutes and seconds 00-59, upper-case AM or PM.
 STRICT_DATE_RANGES = (
     r"^(0[1-9]|1[0-2])/(0[1-9]|[12]\d|3[01])/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d (AM|PM)$"
 )
@@ -33,10 +32,8 @@ def _c(col: Column | str) -> Column:
 def strict_timestamp(col: Column | str) -> Column:
     """The timestamp of a strict date text, else null."""
     text = _c(col)
-    return F.when(
-        text.rlike(STRICT_DATE_PATTERN),
-        F.try_to_timestamp(text, F.lit(STRICT_DATE_FORMAT)),
-    )
+    shaped = text.rlike(STRICT_DATE_RANGES) & (F.substring(text, 7, 4).try_cast("int") >= 1)
+    return F.when(shaped, F.try_to_timestamp(text, F.lit(STRICT_DATE_FORMAT)))
 
 
 def strict_date(col: Column | str) -> Column:

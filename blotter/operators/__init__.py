@@ -7,7 +7,6 @@ from blotter.operators.lookup import (
     bounded_count,
     broadcast_if_small,
     checked_array,
-    checked_map,
     fits,
     join_normalized,
     lookup_codes,
@@ -20,7 +19,6 @@ __all__ = [
     "bounded_count",
     "broadcast_if_small",
     "checked_array",
-    "checked_map",
     "count_where",
     "fits",
     "join_normalized",

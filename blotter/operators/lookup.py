@@ -7,8 +7,6 @@ most ``n + 1`` rows.  Beyond the bound each operator falls back to a shuffle
 join, or refuses with ``SizeBoundExceeded`` where no exact shuffle form exists.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,16 +58,6 @@ def checked_array(df: DataFrame, element: Column, max_rows: int = DIMENSION_MAX_
     return df.select(F.collect_list(element)).scalar()
 
 
-def checked_map(
-    df: DataFrame, key: Column, value: Column, max_rows: int = DIMENSION_MAX_ROWS
-) -> Column:
-    """A map from ``key`` to ``value`` over ``df`` as one scalar subquery.
-
-    Keys must be unique; raises ``SizeBoundExceeded`` when ``df`` is too large.
-    """
-    return F.map_from_entries(checked_array(df, F.struct(key, value), max_rows))
-
-
 def join_normalized(
     fact: DataFrame,
     dim: DataFrame,
@@ -107,8 +95,3 @@ def lookup_codes(
     exploded = df.withColumn(token_name, F.explode(tokens))
     dictionary = broadcast_if_small(dictionary, max_rows)
     return exploded.join(dictionary, exploded[token_name] == dictionary[code_col], "inner")
-
-
-def as_map(mapping: Mapping[str, str]) -> Column:
-    """A literal map column from a small Python mapping."""
-    return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])

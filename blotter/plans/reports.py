@@ -37,6 +37,7 @@ from blotter.operators import (
     DIMENSION_MAX_ROWS,
     broadcast_if_small,
     fits,
+    join_normalized,
     rate_by,
     top_k_per_group,
 )
@@ -365,16 +366,13 @@ def incidents_at_stations(
     the incident table is not shuffled.  Adds ``station_id``, the station
     position ``slat, slon`` and ``distance_km``.
     """
-    located = incidents.where(off_null_island("lat", "lon")).withColumn(
-        key_name, upper_key("area_name")
-    )
+    located = incidents.where(off_null_island("lat", "lon"))
     dim = stations.select(
-        station_key("division").alias(key_name),
-        "station_id",
-        F.col("lat").alias("slat"),
-        F.col("lon").alias("slon"),
+        "division", "station_id", F.col("lat").alias("slat"), F.col("lon").alias("slon")
     )
-    joined = located.join(broadcast_if_small(dim), key_name, "inner")
+    joined = join_normalized(
+        located, dim, upper_key("area_name"), station_key("division"), key_name=key_name
+    ).drop("division")
     return joined.withColumn(
         "distance_km", planar_km("lat", "lon", "slat", "slon", cos_of_degrees=cos_of_degrees)
     )
