@@ -10,10 +10,8 @@ repeating rows:
 * appends go through the file sink, whose commit log makes each batch's files
   visible exactly once;
 * running aggregates keep their state in the checkpoint and republish the
-  whole (small) result table after each batch, overwriting the previous one;
-* the weapon report stores one partial aggregate per batch id, written with
-  overwrite, so a replayed batch replaces its own partial instead of adding
-  to it.
+  whole (small) result table after each batch, overwriting the previous one,
+  so a replayed batch rewrites the same result.
 
 Deduplicating a stream keeps every distinct row seen so far as state; for
 large inputs configure the RocksDB state store
@@ -170,44 +168,21 @@ def stream_weapon_incidents(
 ) -> DataFrame:
     """Keeps per-division weapon incident counts and mean station distance up to date.
 
-    Each micro-batch is reduced with the batch report's plan to per-division
-    partial sums (incidents, summed distance, incidents with a distance),
-    stored under its batch id.  The published result adds up all partials;
-    a replayed batch overwrites its own partial, so nothing is counted twice.
+    Uses the batch report's plan on the stream: the station table is
+    broadcast and the weapon codes are inlined after size checks, so each
+    arriving row is tested in place; the running counts and distance sums are
+    streaming aggregation state, and the whole per-division table is
+    republished after each batch.
     """
-    partials = f"{table.rstrip('/')}/partials"
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        paired = incidents_at_stations(
-            batch.select("area_name", "lat", "lon", "mocodes"), stations
-        )
-        part = weapon_incident_flags(paired, codes).groupBy("area_name").agg(
-            F.count("*").alias("n_incidents"),
-            F.sum("distance_km").alias("sum_distance_km"),
-            F.count("distance_km").alias("n_measured"),
-        )
-        part.write.mode("overwrite").parquet(f"{partials}/batch={batch_id}")
-
-    query = (
-        stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(add_batch)
-        .trigger(availableNow=True)
-        .start()
+    paired = incidents_at_stations(stream.select("area_name", "lat", "lon", "mocodes"), stations)
+    totals = weapon_incident_flags(paired, codes).groupBy("area_name").agg(
+        F.count("*").alias("n_incidents"),
+        F.sum("distance_km").alias("sum_distance_km"),
+        F.count("distance_km").alias("n_measured"),
     )
-    run_until_caught_up(query)
-    return weapon_totals(stream.sparkSession, table)
-
-
-def weapon_totals(spark: SparkSession, table: str) -> DataFrame:
-    """The published per-division totals: the sum of all stored batch partials."""
-    partials = spark.read.parquet(f"{table.rstrip('/')}/partials")
-    totals = partials.groupBy("area_name").agg(
-        F.sum("n_incidents").cast("bigint").alias("n_incidents"),
-        F.sum("sum_distance_km").alias("sum_distance_km"),
-        F.sum("n_measured").alias("n_measured"),
-    )
-    return totals.select(
+    result = totals.select(
         "area_name",
         F.try_divide(F.col("sum_distance_km"), F.col("n_measured")).alias("avg_distance_km"),
         "n_incidents",
     )
+    return _publish_complete(result, table, checkpoint)
