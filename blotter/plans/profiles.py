@@ -449,7 +449,9 @@ def area_crime_mix_similarity(incidents: DataFrame, max_areas: int = 10_000) ->
     )
     norms_b = norms.select(F.col("area").alias("area_b"), F.col("norm").alias("norm_b"))
     scored = pairs.join(norms_b, "area_b").join(dots, ["area_a", "area_b"], "left")
-    similarity = F.coalesce(F.col("dot"), F.lit(0)).cast("double") / (F.col("norm_a") * F.col("norm_b"))
+    cosine = F.coalesce(F.col("dot"), F.lit(0)).cast("double") / (F.col("norm_a") * F.col("norm_b"))
+    # Rounding can push the cosine of proportional vectors a hair above 1.
+    similarity = F.least(cosine, F.lit(1.0))
     return scored.select("area_a", "area_b", similarity.alias("similarity"))
 
 
@@ -461,7 +463,7 @@ WITH c AS (
 nrm AS (SELECT area, sqrt(sum(n * n)) AS norm FROM c GROUP BY area),
 d AS (SELECT a.area AS area_a, b.area AS area_b, sum(a.n * b.n) AS dot
       FROM c a JOIN c b ON a.crime_code = b.crime_code AND a.area < b.area GROUP BY 1, 2)
-SELECT x.area AS area_a, y.area AS area_b, coalesce(d.dot, 0) / (x.norm * y.norm) AS similarity
+SELECT x.area AS area_a, y.area AS area_b, least(coalesce(d.dot, 0) / (x.norm * y.norm), 1.0) AS similarity
 FROM nrm x JOIN nrm y ON x.area < y.area
 LEFT JOIN d ON d.area_a = x.area AND d.area_b = y.area
 """
