@@ -96,15 +96,21 @@ DEDUPE_INCIDENTS_SQL = f"SELECT DISTINCT * FROM {q.INCIDENTS} i"
 def conflicting_incident_ids(incidents: DataFrame) -> DataFrame:
     """Report numbers that occur with differing content.
 
-    Versions are counted in two aggregates: first per distinct line (which
-    also absorbs exact repeats map-side), then per report number over the
-    versions, so no report number's rows are ever gathered in one place.
+    Only a report number that occurs more than once can conflict, so rows are
+    first counted per number (a partial aggregate: one small row per number
+    and task crosses the shuffle).  Whole rows are then grouped into distinct
+    versions only for the repeated numbers, and versions are counted per
+    number; no number's rows are ever gathered in one place.
     """
-    versions = incidents.groupBy(*INCIDENT_COLUMNS).agg(F.count("*").alias("n"))
-    per_id = versions.groupBy("incident_id").agg(
-        F.sum("n").cast("bigint").alias("n_rows"), F.count("*").alias("n_versions")
+    repeated = incidents.groupBy("incident_id").agg(F.count("*").alias("n_rows")).where(
+        F.col("n_rows") > 1
     )
-    return per_id.where(F.col("n_versions") > 1)
+    candidates = incidents.join(repeated.select("incident_id"), "incident_id", "left_semi")
+    versions = candidates.groupBy(*INCIDENT_COLUMNS).agg(F.count("*").alias("n"))
+    per_id = versions.groupBy("incident_id").agg(F.count("*").alias("n_versions")).where(
+        F.col("n_versions") > 1
+    )
+    return repeated.join(per_id, "incident_id").select("incident_id", "n_rows", "n_versions")
 
 
 CONFLICTING_INCIDENT_IDS_SQL = f"""
