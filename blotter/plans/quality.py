@@ -100,7 +100,10 @@ def conflicting_incident_ids(incidents: DataFrame) -> DataFrame:
     first counted per number (a partial aggregate: one small row per number
     and task crosses the shuffle).  Whole rows are then grouped into distinct
     versions only for the repeated numbers, and versions are counted per
-    number; no number's rows are ever gathered in one place.
+    number; no number's rows are ever gathered in one place.  Adaptive
+    execution turns the semi-join into a broadcast when the repeated numbers
+    turn out small at run time; otherwise it is a shuffle join on the number,
+    which moves about as much data as grouping whole rows directly would.
     """
     repeated = incidents.groupBy("incident_id").agg(F.count("*").alias("n_rows")).where(
         F.col("n_rows") > 1
