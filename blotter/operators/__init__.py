@@ -10,6 +10,7 @@ from blotter.operators.lookup import (
     fits,
     join_normalized,
     lookup_codes,
+    materialized,
 )
 from blotter.operators.ranking import top_k_per_group
 
@@ -23,6 +24,7 @@ __all__ = [
     "fits",
     "join_normalized",
     "lookup_codes",
+    "materialized",
     "missing_value_counts",
     "null_profile",
     "rate_by",

@@ -95,3 +95,15 @@ def lookup_codes(
     exploded = df.withColumn(token_name, F.explode(tokens))
     dictionary = broadcast_if_small(dictionary, max_rows)
     return exploded.join(dictionary, exploded[token_name] == dictionary[code_col], "inner")
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once and keeps it in the session's checkpoint folder.
+
+    For small aggregates that a plan reads several times (a size check, a
+    scalar subquery and joins): the input is scanned once, and the lineage is
+    cut, so a lost executor re-reads the checkpoint instead of recomputing the
+    aggregate.  The checkpoint folder comes from ``spark.checkpoint.dir`` and
+    must be on shared storage.
+    """
+    return df.checkpoint(eager=True)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import code_tokens
+from blotter.operators import materialized
 from blotter.plans.profiles import report_delays, with_area
 from blotter.plans.reports import incidents_at_stations
 from blotter.schemas import INCIDENT_COLUMNS
@@ -54,11 +55,12 @@ def approx_report_delay_quantiles(
 def approx_top_mo_codes(incidents: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Code tokens making up at least ``min_share`` of all code mentions, with counts.
 
-    Counts are exact: tokens are counted with a partial aggregate, and the
-    total number of mentions comes from a scalar subquery over those counts.
+    Counts are exact: tokens are counted with a partial aggregate, the small
+    result is materialised, and the total number of mentions is summed from
+    it, so the incidents are read once.
     """
     tokens = incidents.select(F.explode(code_tokens("mocodes")).alias("mo_code"))
-    counts = tokens.groupBy("mo_code").agg(F.count("*").alias("est_occurrences"))
+    counts = materialized(tokens.groupBy("mo_code").agg(F.count("*").alias("est_occurrences")))
     total = counts.agg(F.sum("est_occurrences")).scalar()
     return counts.where(F.col("est_occurrences") >= F.lit(min_share) * total)
 

@@ -25,7 +25,7 @@ from blotter.functions import (
     strict_date,
     strip,
 )
-from blotter.operators import broadcast_if_small
+from blotter.operators import broadcast_if_small, materialized
 from blotter.plans.reports import is_closed
 
 SEED = 42
@@ -172,11 +172,9 @@ def weapon_label() -> Column:
 # Victim age imputation
 # --------------------------------------------------------------------------
 
-AGE_GROUP_LEVELS = (
-    ("crime_sex_descent", ("crime_code", "victim_sex", "victim_descent")),
-    ("crime_sex", ("crime_code", "victim_sex")),
-    ("crime", ("crime_code",)),
-)
+# Peer groups for age estimates, most specific first: the rollup of these keys.
+AGE_GROUP_KEYS = ("crime_code", "victim_sex", "victim_descent")
+AGE_GROUP_LEVELS = ("crime_sex_descent", "crime_sex", "crime")
 QUANTILE_ACCURACY = 10_000
 
 
@@ -186,27 +184,37 @@ def victim_age_imputation(incidents: DataFrame, min_support: int = 100) -> DataF
     The estimate is the median recorded age (1 to 120) of the most specific
     peer group with at least ``min_support`` recorded ages: same crime code,
     victim sex and descent; else same crime code and sex; else same crime
-    code; else all incidents.  Medians come from mergeable quantile summaries
-    (``percentile_approx``); the per-group medians are small and joined back
-    with a size-checked broadcast.  Returns every incident row:
-    ``incident_id, victim_age`` (the text as recorded), ``age`` (recorded or
-    estimated) and ``age_source`` ('recorded', a group level, or 'overall').
+    code; else all incidents.  All levels come from one ``rollup`` aggregate
+    of mergeable quantile summaries (``percentile_approx``), materialised
+    because it is small and read four times; each level is joined back with a
+    size-checked broadcast.  Returns every incident row: ``incident_id,
+    victim_age`` (the text as recorded), ``age`` (recorded or estimated) and
+    ``age_source`` ('recorded', a group level, or 'overall').
     """
     rows = incidents.select(
-        "incident_id", "victim_age", "crime_code", "victim_sex", "victim_descent",
-        recorded_age("victim_age").alias("recorded"),
+        "incident_id", *AGE_GROUP_KEYS, "victim_age", recorded_age("victim_age").alias("recorded"),
     )
     known = rows.where(F.col("recorded").isNotNull())
+    summary = materialized(
+        known.rollup(*AGE_GROUP_KEYS).agg(
+            F.percentile_approx("recorded", 0.5, QUANTILE_ACCURACY).alias("median"),
+            F.count("*").alias("n"),
+            F.grouping_id().alias("level"),
+        )
+    )
     estimate, source = F.col("recorded"), F.when(F.col("recorded").isNotNull(), F.lit("recorded"))
-    for level, keys in AGE_GROUP_LEVELS:
-        medians = known.groupBy(*keys).agg(
-            F.percentile_approx("recorded", 0.5, QUANTILE_ACCURACY).alias(f"m_{level}"),
-            F.count("*").alias(f"n_{level}"),
-        ).where(F.col(f"n_{level}") >= min_support)
-        rows = rows.join(broadcast_if_small(medians), list(keys), "left")
-        source = source.when(F.col(f"m_{level}").isNotNull() & estimate.isNull(), F.lit(level))
-        estimate = F.coalesce(estimate, F.col(f"m_{level}"))
-    overall = known.agg(F.percentile_approx("recorded", 0.5, QUANTILE_ACCURACY)).scalar()
+    for depth, name in enumerate(AGE_GROUP_LEVELS):
+        keys = list(AGE_GROUP_KEYS[: len(AGE_GROUP_KEYS) - depth])
+        # grouping_id has one bit per rolled-up key, lowest bit for the last key.
+        medians = summary.where((F.col("level") == (1 << depth) - 1) & (F.col("n") >= min_support)).select(
+            *[F.col(k).alias(f"__{k}") for k in keys], F.col("median").alias(f"m_{name}")
+        )
+        # Null-safe keys: a missing sex or descent is a peer group of its own.
+        on = [rows[k].eqNullSafe(medians[f"__{k}"]) for k in keys]
+        rows = rows.join(broadcast_if_small(medians), on, "left").drop(*[f"__{k}" for k in keys])
+        source = source.when(F.col(f"m_{name}").isNotNull() & estimate.isNull(), F.lit(name))
+        estimate = F.coalesce(estimate, F.col(f"m_{name}"))
+    overall = summary.where(F.col("level") == (1 << len(AGE_GROUP_KEYS)) - 1).select("median").scalar()
     source = source.otherwise(F.lit("overall"))
     estimate = F.coalesce(estimate, overall)
     return rows.select("incident_id", "victim_age", estimate.cast("int").alias("age"), source.alias("age_source"))

@@ -18,7 +18,7 @@ from blotter.functions import (
     signed_int,
     strict_date,
 )
-from blotter.operators import checked_array, rate_by, top_k_per_group
+from blotter.operators import checked_array, materialized, rate_by, top_k_per_group
 from blotter.plans import sql_text as q
 from blotter.plans.reports import ASSAULT_PHRASE, is_closed
 
@@ -425,13 +425,17 @@ SELECT incident_id, area, occurred_on, reported_on, delay_days FROM ({_delays_sq
 def area_crime_mix_similarity(incidents: DataFrame, max_areas: int = 10_000) -> DataFrame:
     """Cosine similarity of the crime-code count vectors of every two areas.
 
-    The vectors are the aggregated (area, crime code) counts.  Dot products
+    The vectors are the aggregated (area, crime code) counts, computed in one
+    pass and materialised, since the size check, the area list, the norms and
+    the dot products all read them.  Dot products
     come from joining those counts on the crime code, so the join input is
     bounded by areas x codes, not by incidents.  The list of areas is inlined
     (after a size check) to enumerate every pair, including pairs that share
     no code and so have similarity 0.
     """
-    counts = with_area(incidents).groupBy("area", "crime_code").agg(F.count("*").alias("n"))
+    counts = materialized(
+        with_area(incidents).groupBy("area", "crime_code").agg(F.count("*").alias("n"))
+    )
     norms = counts.groupBy("area").agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("norm"))
     a = counts.select(F.col("area").alias("area_a"), "crime_code", F.col("n").alias("n_a"))
     b = counts.select(F.col("area").alias("area_b"), "crime_code", F.col("n").alias("n_b"))
