@@ -341,10 +341,10 @@ def parse_code_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     two rows.
     """
     parts = split_first(value)
-    return lines.select(parts.getField("code").alias("code"),
-                        parts.getField("description").alias("description")).where(
-        F.col("code").isNotNull()
+    codes = lines.select(
+        parts.getField("code").alias("code"), parts.getField("description").alias("description")
     )
+    return codes.where(F.col("code").isNotNull())
 
 
 def weapon_code_rows(codes: DataFrame, keywords: Sequence[str] = WEAPON_KEYWORDS) -> DataFrame:
@@ -393,10 +393,9 @@ def weapon_mentions_by_station(
     """Per division, weapon-related code mentions and their mean station distance.
 
     Every (incident, code token, code-list row) whose code's description
-    mentions a keyword is a mention,
-    so an incident with two weapon codes counts twice, and the distance uses
-    the cosine of the latitude's degree number taken as radians.  Keeps the
-    ``n`` divisions with most mentions.
+    mentions a keyword is a mention, so an incident with two weapon codes
+    counts twice, and the distance uses the cosine of the latitude's degree
+    number taken as radians.  Keeps the ``n`` divisions with most mentions.
 
     Each incident's code tokens are exploded and looked up in the weapon code
     counts (code, number of code-list rows) with a broadcast hash join, so
