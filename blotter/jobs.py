@@ -7,7 +7,7 @@ that write tables put them in a fresh folder under the session's shared
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import approx, codes, geo, ingest, models, profiles, quality, reports
+from blotter.plans import approx, codes, geo, ingest, models, profiles, quality, reports, views
 from blotter.sources.workspace import work_dir
 from blotter.sources.raw import (
     raw_census,
@@ -306,3 +306,73 @@ def closure_rates_by_premise(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_locations(spark: SparkSession, root: str) -> DataFrame:
     return profiles.repeat_locations(raw_incidents(spark, root))
+
+
+# Single-step views ----------------------------------------------------------
+
+def all_incidents(spark: SparkSession, root: str) -> DataFrame:
+    return raw_incidents(spark, root)
+
+
+def stored_incidents(spark: SparkSession, root: str) -> DataFrame:
+    return views.stored_incidents(raw_incidents(spark, root), work_dir(spark, "stored_incidents"))
+
+
+def located_incident_columns(spark: SparkSession, root: str) -> DataFrame:
+    return views.located_incident_columns(raw_incidents(spark, root))
+
+
+def occurrence_years(spark: SparkSession, root: str) -> DataFrame:
+    return views.occurrence_years(raw_incidents(spark, root))
+
+
+def station_positions(spark: SparkSession, root: str) -> DataFrame:
+    return views.station_positions(raw_stations(spark, root))
+
+
+def incidents_without_address(spark: SparkSession, root: str) -> DataFrame:
+    return views.incidents_without_address(raw_incidents(spark, root))
+
+
+def aggravated_assault_incidents(spark: SparkSession, root: str) -> DataFrame:
+    return views.aggravated_assault_incidents(raw_incidents(spark, root))
+
+
+def closed_incidents(spark: SparkSession, root: str) -> DataFrame:
+    return views.closed_incidents(raw_incidents(spark, root))
+
+
+def incidents_missing_latitude(spark: SparkSession, root: str) -> DataFrame:
+    return views.incidents_missing_latitude(raw_incidents(spark, root))
+
+
+def incident_count(spark: SparkSession, root: str) -> DataFrame:
+    return views.incident_count(raw_incidents(spark, root))
+
+
+def incident_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return views.incident_null_profile(raw_incidents(spark, root))
+
+
+def closure_flags(spark: SparkSession, root: str) -> DataFrame:
+    return views.closure_flags(raw_incidents(spark, root))
+
+
+def station_keys(spark: SparkSession, root: str) -> DataFrame:
+    return views.station_keys(raw_stations(spark, root))
+
+
+def parsed_income(spark: SparkSession, root: str) -> DataFrame:
+    return views.parsed_income(raw_income(spark, root))
+
+
+def victim_ages(spark: SparkSession, root: str) -> DataFrame:
+    return views.victim_ages(raw_incidents(spark, root))
+
+
+def incident_code_lists(spark: SparkSession, root: str) -> DataFrame:
+    return views.incident_code_lists(raw_incidents(spark, root))
+
+
+def incident_code_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return views.incident_code_tokens(raw_incidents(spark, root))

@@ -25,6 +25,9 @@ def mo_codes(code_lines: DataFrame) -> DataFrame:
     return parse_code_lines(code_lines)
 
 
+MO_CODES_SQL = f"SELECT code, description FROM {q.code_list()}"
+
+
 def weapon_mo_codes(code_lines: DataFrame, keywords: Sequence[str] = WEAPON_KEYWORDS) -> DataFrame:
     """Code-list rows whose description mentions a gun or weapon, ignoring case."""
     return weapon_code_rows(parse_code_lines(code_lines), keywords)
