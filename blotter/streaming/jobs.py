@@ -140,16 +140,24 @@ def stream_closure_rates(stream: DataFrame, table: str, checkpoint: str) -> Data
     return _publish_complete(rates, table, checkpoint)
 
 
-def stream_daily_counts(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+def stream_daily_counts(
+    stream: DataFrame, table: str, checkpoint: str, late_limit: str | None = None
+) -> DataFrame:
     """Keeps incident counts per area and report day up to date.
 
-    Counts are grouped by one-day windows of the report date.  No watermark is
-    set, so a row for any past day still counts when it arrives late.
+    Counts are grouped by one-day windows of the report date.  By default no
+    watermark is set, so a row for any past day still counts when it arrives
+    late, and the state holds one entry per (area, day) seen.  ``late_limit``
+    (for example ``"400 days"``) sets a watermark instead: days older than
+    that behind the newest report are finalised and dropped from the state,
+    and later rows for them are ignored.
     """
     rows = stream.select(
         area_key("area_name").alias("area"),
         F.to_timestamp(strict_date("date_reported")).alias("reported_at"),
     ).where(F.col("area").isNotNull() & F.col("reported_at").isNotNull())
+    if late_limit is not None:
+        rows = rows.withWatermark("reported_at", late_limit)
     counts = rows.groupBy("area", F.window("reported_at", "1 day").alias("day")).agg(
         F.count("*").alias("n_incidents")
     )
