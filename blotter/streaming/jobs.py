@@ -146,11 +146,12 @@ def stream_daily_counts(
     """Keeps incident counts per area and report day up to date.
 
     Counts are grouped by one-day windows of the report date.  By default no
-    watermark is set, so a row for any past day still counts when it arrives
-    late, and the state holds one entry per (area, day) seen.  ``late_limit``
-    (for example ``"400 days"``) sets a watermark instead: days older than
-    that behind the newest report are finalised and dropped from the state,
-    and later rows for them are ignored.
+    watermark is set: a row for any past day still counts when it arrives
+    late, the state holds one entry per (area, day) seen, and the whole table
+    is republished after each batch.  With ``late_limit`` (for example
+    ``"400 days"``) a watermark bounds the state instead: each (area, day) is
+    appended to ``table`` once, when the newest report is more than
+    ``late_limit`` past it, and rows arriving later for that day are ignored.
     """
     rows = stream.select(
         area_key("area_name").alias("area"),
@@ -164,7 +165,17 @@ def stream_daily_counts(
     result = counts.select(
         "area", F.to_date(F.col("day.start")).alias("report_date"), "n_incidents"
     )
-    return _publish_complete(result, table, checkpoint)
+    if late_limit is None:
+        return _publish_complete(result, table, checkpoint)
+    query = (
+        result.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start(table)
+    )
+    run_until_caught_up(query)
+    return stream.sparkSession.read.parquet(table)
 
 
 def stream_weapon_incidents(
