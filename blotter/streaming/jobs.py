@@ -153,18 +153,20 @@ def stream_daily_counts(
     appended to ``table`` once, when the newest report is more than
     ``late_limit`` past it, and rows arriving later for that day are ignored.
     """
+    # The report day as the instant of its UTC midnight: day windows are
+    # aligned to UTC, so this keeps each day in its own window whatever the
+    # session time zone.
+    reported_at = F.timestamp_seconds(F.unix_date(strict_date("date_reported")) * 86400)
     rows = stream.select(
-        area_key("area_name").alias("area"),
-        F.to_timestamp(strict_date("date_reported")).alias("reported_at"),
+        area_key("area_name").alias("area"), reported_at.alias("reported_at")
     ).where(F.col("area").isNotNull() & F.col("reported_at").isNotNull())
     if late_limit is not None:
         rows = rows.withWatermark("reported_at", late_limit)
     counts = rows.groupBy("area", F.window("reported_at", "1 day").alias("day")).agg(
         F.count("*").alias("n_incidents")
     )
-    result = counts.select(
-        "area", F.to_date(F.col("day.start")).alias("report_date"), "n_incidents"
-    )
+    day_number = F.floor(F.unix_seconds(F.col("day.start")) / 86400).cast("int")
+    result = counts.select("area", F.date_from_unix_date(day_number).alias("report_date"), "n_incidents")
     if late_limit is None:
         return _publish_complete(result, table, checkpoint)
     query = (
