@@ -69,7 +69,7 @@ def mo_code_list_issues(code_lines: DataFrame) -> DataFrame:
 
 
 MO_CODE_LIST_ISSUES_SQL = f"""
-SELECT code, count(*) AS n_lines, count_if(description IS NULL) AS n_without_description
+SELECT code, count(*) AS n_lines, CAST(count_if(description IS NULL) AS BIGINT) AS n_without_description
 FROM {q.code_list()} GROUP BY code HAVING count(*) > 1 OR count_if(description IS NULL) > 0
 """
 

@@ -213,7 +213,7 @@ d AS (SELECT i.rid, i.area_key, s.skey, s.station_id,
              {q.planar_km("i.lat", "i.lon", "s.lat", "s.lon")} AS dist
       FROM i CROSS JOIN {q.stations()} s),
 n AS (SELECT rid, area_key, arg_min(skey, (dist, station_id)) AS nearest_key FROM d GROUP BY rid, area_key)
-SELECT area_key, count(*) AS n_incidents, count_if(nearest_key <> area_key) AS n_nearer_other,
+SELECT area_key, count(*) AS n_incidents, CAST(count_if(nearest_key <> area_key) AS BIGINT) AS n_nearer_other,
        CAST(count_if(nearest_key <> area_key) AS DOUBLE) / count(*) * 100 AS pct_nearer_other
 FROM n GROUP BY area_key
 """

@@ -227,7 +227,7 @@ def closure_rates_by_area_year(incidents: DataFrame) -> DataFrame:
 
 
 CLOSURE_RATES_BY_AREA_YEAR_SQL = f"""
-SELECT area_name, year, count(*) AS n_total, count_if(c) AS n_closed,
+SELECT area_name, year, count(*) AS n_total, CAST(count_if(c) AS BIGINT) AS n_closed,
        {q.pct("count_if(c)", "count(*)")} AS closed_pct
 FROM (SELECT area_name, {q.strict_year()} AS year, {q.closed()} AS c FROM {q.INCIDENTS} i)
 WHERE area_name IS NOT NULL AND year IS NOT NULL GROUP BY area_name, year
@@ -248,7 +248,7 @@ def closure_rates_by_crime_type(incidents: DataFrame) -> DataFrame:
 
 
 CLOSURE_RATES_BY_CRIME_TYPE_SQL = f"""
-SELECT crime_code, count(*) AS n_total, count_if({q.closed()}) AS n_closed,
+SELECT crime_code, count(*) AS n_total, CAST(count_if({q.closed()}) AS BIGINT) AS n_closed,
        {q.pct(f"count_if({q.closed()})", "count(*)")} AS closed_pct
 FROM {q.INCIDENTS} i GROUP BY crime_code
 """
@@ -315,9 +315,9 @@ def victim_profile_by_crime(incidents: DataFrame) -> DataFrame:
 
 
 VICTIM_PROFILE_BY_CRIME_SQL = f"""
-SELECT crime_code, count(*) AS n_incidents, count_if(victim_sex = 'F') AS n_female,
-       count_if(victim_sex = 'M') AS n_male,
-       count_if(victim_sex IS NULL OR victim_sex NOT IN ('F', 'M')) AS n_other,
+SELECT crime_code, count(*) AS n_incidents, CAST(count_if(victim_sex = 'F') AS BIGINT) AS n_female,
+       CAST(count_if(victim_sex = 'M') AS BIGINT) AS n_male,
+       CAST(count_if(victim_sex IS NULL OR victim_sex NOT IN ('F', 'M')) AS BIGINT) AS n_other,
        avg({q.recorded_age()}) AS mean_age
 FROM {q.INCIDENTS} i GROUP BY crime_code
 """
@@ -348,7 +348,7 @@ def weapon_usage_by_area(incidents: DataFrame) -> DataFrame:
 WEAPON_USAGE_BY_AREA_SQL = f"""
 WITH i AS (SELECT {q.area_key()} AS area, weapon_code, weapon_desc FROM {q.INCIDENTS} x),
 a AS (SELECT area, count(*) AS n_incidents,
-             count_if(length({q.strip("weapon_code")}) > 0) AS n_with_weapon
+             CAST(count_if(length({q.strip("weapon_code")}) > 0) AS BIGINT) AS n_with_weapon
       FROM i WHERE area IS NOT NULL GROUP BY area),
 w AS (SELECT area, weapon_desc, count(*) AS n FROM i WHERE area IS NOT NULL AND weapon_desc IS NOT NULL
       GROUP BY area, weapon_desc),
@@ -396,7 +396,7 @@ WHERE occurred_on IS NOT NULL AND reported_on IS NOT NULL
 
 REPORT_DELAY_BY_AREA_SQL = f"""
 SELECT area, count(*) AS n_incidents, avg(delay_days) AS mean_delay_days,
-       CAST(max(delay_days) AS INTEGER) AS max_delay_days, count_if(delay_days > 30) AS n_over_30_days
+       CAST(max(delay_days) AS INTEGER) AS max_delay_days, CAST(count_if(delay_days > 30) AS BIGINT) AS n_over_30_days
 FROM ({_delays_sql()}) WHERE area IS NOT NULL GROUP BY area
 """
 
@@ -487,7 +487,7 @@ def closure_rates_by_premise(incidents: DataFrame) -> DataFrame:
 
 
 CLOSURE_RATES_BY_PREMISE_SQL = f"""
-SELECT premise_desc, count(*) AS n_total, count_if({q.closed()}) AS n_closed,
+SELECT premise_desc, count(*) AS n_total, CAST(count_if({q.closed()}) AS BIGINT) AS n_closed,
        {q.pct(f"count_if({q.closed()})", "count(*)")} AS closed_pct
 FROM {q.INCIDENTS} i WHERE premise_desc IS NOT NULL GROUP BY premise_desc
 """
