@@ -261,8 +261,9 @@ def closure_rate_trend(incidents: DataFrame) -> DataFrame:
     calendar year.
     """
     rows = _occurred(with_area(incidents)).withColumn("year", F.year("occurred_on").cast("int"))
-    rates = rate_by(rows, ["area", "year"], is_closed("status_desc"), matching="n_closed",
-                    total="n_total", pct="closed_pct")
+    # Area and date are non-null here, so the rate needs no null-key filter.
+    rates = rate_by(rows, ["area", "year"], is_closed("status_desc"), keep_null_keys=True,
+                    matching="n_closed", total="n_total", pct="closed_pct")
     by_area = Window.partitionBy("area").orderBy("year")
     change = F.when(
         F.lag("year").over(by_area) == F.col("year") - 1,

@@ -148,12 +148,15 @@ def closure_rates(
         year.alias("year"),
         is_closed("status_desc", null_is_closed=lenient).alias("closed"),
     ).where(F.col("year").isNotNull())
+    if not lenient:
+        rows = rows.where(F.col("area_name").isNotNull())
+    # Null keys are already dropped (or kept on purpose), so no second filter.
     return rate_by(
         rows,
         ["area_name", "year"],
         F.col("closed"),
         keep_zero=keep_zero,
-        keep_null_keys=lenient,
+        keep_null_keys=True,
         matching="n_closed",
         total="n_total",
         pct="closed_pct",
