@@ -3,8 +3,8 @@
 Fitting uses Spark ML, which trains on the distributed data (k-means|| and
 Lloyd iterations, logistic regression by L-BFGS over partition gradients).
 Training inputs are persisted for the iterations and released afterwards.
-Per-area time series are tiny after aggregation (one row per month), so the
-forecast fits each area's series with numpy inside ``applyInPandas``.
+The forecast works on monthly counts per area, a table bounded by areas x
+months, with plain aggregates.
 """
 
 from pyspark import StorageLevel
@@ -224,7 +224,8 @@ def victim_age_imputation(incidents: DataFrame, min_support: int = 100) -> DataF
 # Monthly volume forecast
 # --------------------------------------------------------------------------
 
-FORECAST_SCHEMA = "area string, month string, forecast_incidents double"
+# Months of history behind the level of a forecast.
+FORECAST_HISTORY_MONTHS = 48
 
 
 def monthly_area_counts(incidents: DataFrame) -> DataFrame:
@@ -235,54 +236,37 @@ def monthly_area_counts(incidents: DataFrame) -> DataFrame:
     return rows.groupBy("area", "month_start").agg(F.count("*").alias("n"))
 
 
-def _fit_and_forecast(horizon: int, last_month):
-    """Per-area model: least squares on a linear trend plus month-of-year effects."""
-    import numpy as np
-    import pandas as pd
-
-    def forecast(pdf: pd.DataFrame) -> pd.DataFrame:
-        area = pdf["area"].iloc[0]
-        months = pd.to_datetime(pdf["month_start"]).dt.to_period("M")
-        end = pd.Period(last_month, freq="M")
-        start = months.min()
-        span = pd.period_range(start, end, freq="M")
-        counts = pd.Series(0.0, index=span)
-        counts[months.values] = pdf["n"].astype(float).values
-        t = np.arange(len(span), dtype=float)
-        future = pd.period_range(end + 1, periods=horizon, freq="M")
-        tf = np.arange(len(span), len(span) + horizon, dtype=float)
-
-        def design(tt, periods):
-            season = np.zeros((len(tt), 12))
-            season[np.arange(len(tt)), [p.month - 1 for p in periods]] = 1.0
-            return np.column_stack([tt, season])
-
-        if len(span) >= 24:
-            coef, *_ = np.linalg.lstsq(design(t, span), counts.values, rcond=None)
-            pred = design(tf, future) @ coef
-        else:
-            pred = np.full(horizon, counts.values[-12:].mean())
-        return pd.DataFrame({
-            "area": area,
-            "month": [p.strftime("%Y-%m") for p in future],
-            "forecast_incidents": np.maximum(pred, 0.0),
-        })
-
-    return forecast
-
-
-def incident_volume_forecast(incidents: DataFrame, horizon: int = FORECAST_MONTHS) -> DataFrame:
+def incident_volume_forecast(
+    incidents: DataFrame, horizon: int = FORECAST_MONTHS, history: int = FORECAST_HISTORY_MONTHS
+) -> DataFrame:
     """Forecast of monthly incidents per area for the ``horizon`` months after the data ends.
 
-    The data ends at the last month with any incident.  Each area's monthly
-    series (months without incidents count 0) is fitted with a linear trend
-    plus a month-of-year effect; forecasts are clipped at 0.  Returns
-    ``area, month ('yyyy-MM'), forecast_incidents``.
+    The data ends at the last month with any incident; that month is usually
+    incomplete (late reports are still missing), so it is left out of the
+    fit.  Each area's forecast is its mean monthly count over the ``history``
+    months before it, counting months without incidents as 0 and starting at
+    the area's first month if that is later; an area seen only in the last
+    month keeps that month's count.  On held-out months of the incident feed
+    this recent level did better than a trend with month-of-year effects and
+    than the all-history mean.  Returns ``area, month ('yyyy-MM'),
+    forecast_incidents``.
     """
     counts = monthly_area_counts(incidents)
-    last_month = counts.agg(F.max("month_start")).first()[0]
-    if last_month is None:
-        return incidents.sparkSession.createDataFrame([], FORECAST_SCHEMA)
-    return counts.groupBy("area").applyInPandas(
-        _fit_and_forecast(horizon, str(last_month)[:7]), FORECAST_SCHEMA
+    last = counts.agg(F.max("month_start")).scalar()
+    start = F.add_months(last, -history)
+    in_window = (F.col("month_start") >= start) & (F.col("month_start") < last)
+    per_area = counts.groupBy("area").agg(
+        F.min("month_start").alias("first_month"),
+        F.sum(F.when(in_window, F.col("n"))).alias("recent"),
+        F.sum(F.when(F.col("month_start") == last, F.col("n"))).alias("final"),
+    )
+    months = F.months_between(last, F.greatest(F.col("first_month"), start)).cast("int")
+    level = F.when(months > 0, F.coalesce(F.col("recent"), F.lit(0)) / months).otherwise(
+        F.coalesce(F.col("final"), F.lit(0)).cast("double")
+    )
+    ahead = per_area.select("area", level.alias("level"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+    return ahead.select(
+        "area",
+        F.date_format(F.add_months(last, F.col("h")), "yyyy-MM").alias("month"),
+        F.col("level").alias("forecast_incidents"),
     )

@@ -152,16 +152,20 @@ def test_age_imputation_on_held_out_ages(spark, root_small):
 
 
 def test_volume_forecast_on_held_out_months(spark, root_small):
-    incidents = raw_incidents(spark, root_small)
     forecast = jobs.incident_volume_forecast(spark, root_small)
     months = {r["month"] for r in forecast.select("month").distinct().collect()}
     assert len(months) == models.FORECAST_MONTHS
     assert forecast.where(F.col("forecast_incidents") < 0).count() == 0
-    # Held-out check: fit on data before the last six months, compare with those months.
+    # Held-out check at sf0.1, where monthly counts are large enough to compare: fit on data
+    # before the last six months, compare with those months, against the mean of each area's
+    # whole history as the naive forecast.
     from blotter.functions import strict_date
+    from tests.conftest import data_root
 
+    incidents = raw_incidents(spark, data_root("sf0.1"))
     cut = incidents.where(strict_date("date_occ") < F.lit("2024-07-01").cast("date"))
     predicted = models.incident_volume_forecast(cut).toPandas()
+    assert set(predicted["month"]) == {f"2024-{m:02d}" for m in range(7, 13)}
     actual = models.monthly_area_counts(incidents).withColumn(
         "month", F.date_format("month_start", "yyyy-MM")).toPandas()
     merged = predicted.merge(actual, on=["area", "month"], how="left").fillna({"n": 0})
@@ -169,7 +173,7 @@ def test_volume_forecast_on_held_out_months(spark, root_small):
     flat = actual[actual["month"] < "2024-07"].groupby("area")["n"].mean().rename("flat")
     merged = merged.join(flat, on="area")
     baseline_error = (merged["flat"] - merged["n"]).abs().mean()
-    assert model_error <= baseline_error * 1.5
+    assert model_error < baseline_error
 
 
 def test_frequent_code_sets_match_brute_force(spark, root_small, duck_small):
