@@ -21,7 +21,7 @@ BUILT_IN_ONLY = [
     "victim_age_groups", "top_closure_rates", "top_closure_rates_lenient", "income_per_capita",
     "weapon_mentions_by_station", "weapon_incidents_by_station", "nearest_station_per_incident",
     "incidents_by_area_year", "mo_code_cooccurrence", "dedupe_incidents", "conflicting_incident_ids",
-    "grid_hotspots", "area_crime_mix_similarity", "unknown_mo_codes",
+    "grid_hotspots", "area_crime_mix_similarity", "unknown_mo_codes", "incident_volume_forecast",
 ]
 
 
