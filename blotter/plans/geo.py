@@ -174,13 +174,10 @@ def nearest_station_per_incident(incidents: DataFrame, stations: DataFrame) -> D
 
 
 NEAREST_STATION_PER_INCIDENT_SQL = f"""
-WITH i AS (SELECT row_number() OVER () AS rid, incident_id, lat, lon FROM {q.INCIDENTS} x WHERE {q.located()}),
-d AS (SELECT i.rid, i.incident_id, s.station_id, s.division,
-             {q.planar_km("i.lat", "i.lon", "s.lat", "s.lon")} AS distance_km
-      FROM i CROSS JOIN police_stations s)
-SELECT incident_id, arg_min(station_id, (distance_km, station_id)) AS station_id,
-       arg_min(division, (distance_km, station_id)) AS division, min(distance_km) AS distance_km
-FROM d GROUP BY rid, incident_id
+SELECT i.incident_id, n.station_id, n.division, n.distance_km
+FROM (SELECT incident_id, lat, lon FROM {q.INCIDENTS} x WHERE {q.located()}) i,
+LATERAL (SELECT s.station_id, s.division, {q.planar_km("i.lat", "i.lon", "s.lat", "s.lon")} AS distance_km
+         FROM police_stations s ORDER BY distance_km, s.station_id LIMIT 1) n
 """
 
 
@@ -207,12 +204,11 @@ def incidents_nearer_other_station(incidents: DataFrame, stations: DataFrame) ->
 
 
 INCIDENTS_NEARER_OTHER_STATION_SQL = f"""
-WITH i AS (SELECT row_number() OVER () AS rid, upper(area_name) AS area_key, lat, lon
+WITH i AS (SELECT upper(area_name) AS area_key, lat, lon
            FROM {q.INCIDENTS} x WHERE {q.located()} AND upper(area_name) IN (SELECT skey FROM {q.stations()})),
-d AS (SELECT i.rid, i.area_key, s.skey, s.station_id,
-             {q.planar_km("i.lat", "i.lon", "s.lat", "s.lon")} AS dist
-      FROM i CROSS JOIN {q.stations()} s),
-n AS (SELECT rid, area_key, arg_min(skey, (dist, station_id)) AS nearest_key FROM d GROUP BY rid, area_key)
+n AS (SELECT i.area_key, m.skey AS nearest_key
+      FROM i, LATERAL (SELECT s.skey, {q.planar_km("i.lat", "i.lon", "s.lat", "s.lon")} AS dist
+                       FROM {q.stations()} s ORDER BY dist, s.station_id LIMIT 1) m)
 SELECT area_key, count(*) AS n_incidents, CAST(count_if(nearest_key <> area_key) AS BIGINT) AS n_nearer_other,
        CAST(count_if(nearest_key <> area_key) AS DOUBLE) / count(*) * 100 AS pct_nearer_other
 FROM n GROUP BY area_key
