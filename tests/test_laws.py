@@ -79,3 +79,22 @@ def test_second_write_replaces_the_first(spark, scratch):
     write_table(spark.range(10), scratch, "t")
     write_table(spark.range(3), scratch, "t")
     assert read_table(spark, scratch, "t").count() == 3
+
+
+def test_one_aggregate_rate_equals_joined_counts(spark, root_small):
+    from blotter.functions import strict_date
+    from blotter.operators import count_where, rate_by
+    from blotter.plans.reports import is_closed
+    from blotter.sources.raw import raw_incidents
+
+    rows = raw_incidents(spark, root_small).select(
+        "area_name", F.year(strict_date("date_occ")).alias("year"), is_closed("status_desc").alias("closed")
+    ).where(F.col("year").isNotNull() & F.col("area_name").isNotNull())
+    keys = ["area_name", "year"]
+    rates = rate_by(rows, keys, F.col("closed")).select(*keys, "n_total", "n_matching", "pct")
+    closed = count_where(rows, keys, F.col("closed"))
+    totals = rows.groupBy(*keys).agg(F.count("*").alias("n_total"))
+    joined = totals.join(closed, keys).select(
+        *keys, "n_total", "n_matching", (F.col("n_matching") / F.col("n_total") * 100).alias("pct")
+    )
+    assert rates.exceptAll(joined).count() == 0 and joined.exceptAll(rates).count() == 0
