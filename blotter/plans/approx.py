@@ -20,8 +20,9 @@ from blotter.schemas import INCIDENT_COLUMNS
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
-# Accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
+# Accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY (0.1%),
+# a tenth of the 1% the reports promise.
+QUANTILE_ACCURACY = 1_000
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20240101
 
