@@ -68,3 +68,29 @@ def test_nearest_station_needs_no_join(spark, root_tiny):
 def test_dedupe_combines_map_side(spark, root_tiny):
     plan = plan_of(jobs.dedupe_incidents(spark, root_tiny))
     assert plan.count("HashAggregate") >= 2
+
+
+def _all_jobs():
+    from blotter.__main__ import available_jobs
+
+    return available_jobs()
+
+
+@pytest.mark.parametrize("name", sorted(set(_all_jobs()) - {"victim_age_groups_udf"}))
+def test_no_job_runs_python_per_row(spark, root_tiny, name):
+    plan = plan_of(_all_jobs()[name](spark, root_tiny))
+    assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_grouped_reports_combine_before_the_shuffle(spark, root_tiny):
+    """Every aggregate of these reports is planned partial + final, so a key holding a large
+    share of the rows is reduced inside each task before anything crosses the network."""
+    names = ["victim_age_groups", "top_closure_rates", "incidents_by_area_year", "crime_mix_share",
+             "weapon_mentions_by_station", "weapon_incidents_by_station", "conflicting_incident_ids",
+             "top_mo_codes_per_crime_type", "mo_code_cooccurrence", "report_delay_by_area",
+             "approx_distinct_incidents_by_area", "approx_report_delay_quantiles", "weapon_usage_by_area"]
+    for name in names:
+        plan = plan_of(getattr(jobs, name)(spark, root_tiny))
+        finals = plan.count("HashAggregate") + plan.count("ObjectHashAggregate") + plan.count("SortAggregate")
+        assert "partial_" in plan, name
+        assert finals >= 2, name
