@@ -40,15 +40,27 @@ LATE_REPORT_DAYS = 365
 # Sources and running
 # --------------------------------------------------------------------------
 
-def incident_csv_stream(spark: SparkSession, landing: str) -> DataFrame:
+def _reader(spark: SparkSession, max_files_per_batch: int | None):
+    reader = spark.readStream.schema(INCIDENT_SCHEMA)
+    if max_files_per_batch is not None:
+        # Bounds each micro-batch, so a large backlog is worked off in several batches.
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader
+
+
+def incident_csv_stream(
+    spark: SparkSession, landing: str, max_files_per_batch: int | None = None
+) -> DataFrame:
     """Headered CSV incident files arriving in ``landing``, with the declared schema."""
-    raw = spark.readStream.options(**CSV_OPTIONS).schema(INCIDENT_SCHEMA).csv(landing)
+    raw = _reader(spark, max_files_per_batch).options(**CSV_OPTIONS).csv(landing)
     return empty_text_as_null(raw)
 
 
-def incident_parquet_stream(spark: SparkSession, landing: str) -> DataFrame:
+def incident_parquet_stream(
+    spark: SparkSession, landing: str, max_files_per_batch: int | None = None
+) -> DataFrame:
     """Parquet incident files arriving in ``landing``, with the declared schema."""
-    return spark.readStream.schema(INCIDENT_SCHEMA).parquet(landing)
+    return _reader(spark, max_files_per_batch).parquet(landing)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
