@@ -86,8 +86,26 @@ WHERE strict_year IS DISTINCT FROM token_year
 # --------------------------------------------------------------------------
 
 def dedupe_incidents(incidents: DataFrame) -> DataFrame:
-    """One row per distinct incident line over all columns (nulls equal, exact text)."""
-    return incidents.dropDuplicates()
+    """One row per distinct incident line over all columns (nulls equal, exact text).
+
+    A line whose report number occurs once is distinct by definition, so only
+    the lines of repeated numbers are de-duplicated.  The repeated numbers come
+    from a partial aggregate of the number column alone; adaptive execution
+    broadcasts them when they turn out small, and then the lines of unique
+    numbers pass through without any shuffle.  Identical lines are combined
+    map-side, so a line repeated very often never lands whole in one task.
+    """
+    repeated = _repeated_ids(incidents)
+    same_id = incidents["incident_id"].eqNullSafe(repeated["__id"])
+    singles = incidents.join(repeated, same_id, "left_anti")
+    repeats = incidents.join(repeated, same_id, "left_semi").dropDuplicates()
+    return singles.unionByName(repeats)
+
+
+def _repeated_ids(incidents: DataFrame) -> DataFrame:
+    """Report numbers (null included) on more than one line, with their line counts."""
+    counts = incidents.groupBy("incident_id").agg(F.count("*").alias("n_rows"))
+    return counts.where(F.col("n_rows") > 1).select(F.col("incident_id").alias("__id"), "n_rows")
 
 
 DEDUPE_INCIDENTS_SQL = f"SELECT DISTINCT * FROM {q.INCIDENTS} i"
@@ -105,15 +123,14 @@ def conflicting_incident_ids(incidents: DataFrame) -> DataFrame:
     turn out small at run time; otherwise it is a shuffle join on the number,
     which moves about as much data as grouping whole rows directly would.
     """
-    repeated = incidents.groupBy("incident_id").agg(F.count("*").alias("n_rows")).where(
-        F.col("n_rows") > 1
-    )
-    candidates = incidents.join(repeated.select("incident_id"), "incident_id", "left_semi")
+    repeated = _repeated_ids(incidents)
+    candidates = incidents.join(repeated, incidents["incident_id"].eqNullSafe(repeated["__id"]), "left_semi")
     versions = candidates.groupBy(*INCIDENT_COLUMNS).agg(F.count("*").alias("n"))
     per_id = versions.groupBy("incident_id").agg(F.count("*").alias("n_versions")).where(
         F.col("n_versions") > 1
     )
-    return repeated.join(per_id, "incident_id").select("incident_id", "n_rows", "n_versions")
+    joined = repeated.join(per_id, repeated["__id"].eqNullSafe(per_id["incident_id"]))
+    return joined.select("incident_id", "n_rows", "n_versions")
 
 
 CONFLICTING_INCIDENT_IDS_SQL = f"""

@@ -145,3 +145,19 @@ def test_nearest_station_unrolled_and_lambda_forms_agree(spark, incidents, stati
         geo.UNROLLED_STATIONS_MAX = limit
     assert unrolled == by_lambda
     assert {r[0] for r in unrolled} == {"1", "2", "3", "5", "6", "7", "10", "11", "12"}
+
+
+def test_duplicates_and_conflicts_with_null_report_numbers(spark):
+    from blotter.plans import quality
+    from blotter.schemas import INCIDENT_SCHEMA
+
+    # Made-up lines: a null report number repeated, a repeated line and a revised status.
+    base = {f.name: None for f in INCIDENT_SCHEMA.fields}
+    lines = [dict(base, incident_id=None, status="IC"), dict(base, incident_id=None, status="IC"),
+             dict(base, incident_id=None, status="AA"), dict(base, incident_id="7", status="IC"),
+             dict(base, incident_id="7", status="IC"), dict(base, incident_id="8", status="IC")]
+    df = spark.createDataFrame([tuple(r[f.name] for f in INCIDENT_SCHEMA.fields) for r in lines], INCIDENT_SCHEMA)
+    deduped = sorted((r.incident_id or "", r.status) for r in quality.dedupe_incidents(df).collect())
+    assert deduped == [("", "AA"), ("", "IC"), ("7", "IC"), ("8", "IC")]
+    conflicts = [tuple(r) for r in quality.conflicting_incident_ids(df).collect()]
+    assert conflicts == [(None, 3, 2)]
