@@ -2,7 +2,8 @@
 
 The data root holds the raw tables described in ``blotter.sources.raw``.  Jobs
 that write tables put them in a fresh folder under the session's shared
-``spark.checkpoint.dir`` and return the stored result.
+``spark.checkpoint.dir`` and return the stored result.  Every job can also be
+run from the command line: ``python -m blotter <job> <data root> [<output>]``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
