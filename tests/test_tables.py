@@ -56,3 +56,9 @@ def test_standardized_schema(spark, root_small):
         "closed", "mo_codes", "lat", "lon"]
     assert dict(table.dtypes)["mo_codes"] == "array<string>"
     assert table.where((F.col("lat") == 0) & (F.col("lon") == 0)).count() == 0
+
+
+def test_partitioned_store_rebalances_by_year(spark, root_tiny):
+    rows = ingest.with_occurrence_year(raw_incidents(spark, root_tiny)).hint("rebalance", "occ_year")
+    plan = plan_of(rows)
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan and "hashpartitioning(occ_year" in plan
