@@ -190,8 +190,12 @@ def store_incidents_by_year(incidents: DataFrame, root: str, name: str = "incide
     and no year is gathered into a single task.  Filters on ``occ_year`` then
     read only the matching folders (partition pruning).
     """
-    rows = with_occurrence_year(incidents).hint("rebalance", "occ_year")
-    return write_table(rows, root, name, partition_by=["occ_year"])
+    return write_table(year_layout(incidents), root, name, partition_by=["occ_year"])
+
+
+def year_layout(incidents: DataFrame) -> DataFrame:
+    """Incident rows with ``occ_year``, rebalanced on it for a partitioned write."""
+    return with_occurrence_year(incidents).hint("rebalance", "occ_year")
 
 
 def upsert_incidents(

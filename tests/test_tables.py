@@ -59,6 +59,5 @@ def test_standardized_schema(spark, root_small):
 
 
 def test_partitioned_store_rebalances_by_year(spark, root_tiny):
-    rows = ingest.with_occurrence_year(raw_incidents(spark, root_tiny)).hint("rebalance", "occ_year")
-    plan = plan_of(rows)
+    plan = plan_of(ingest.year_layout(raw_incidents(spark, root_tiny)))
     assert "REBALANCE_PARTITIONS_BY_COL" in plan and "hashpartitioning(occ_year" in plan
