@@ -71,3 +71,34 @@ def test_split_first_matches_strip_and_partition(spark, values):
         else:
             expected.append((line, None))
     assert [tuple(r) for r in evaluate(spark, values, fn.split_first)] == expected
+
+
+def python_currency(text):
+    if text is None:
+        return None
+    cleaned = text.replace("$", "").replace(",", "")
+    if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", cleaned):
+        return None
+    return float(cleaned)
+
+
+def python_clock_minutes(text):
+    match = re.fullmatch(r"[ \t\n\x0b\f\r]*(\d+)[ \t\n\x0b\f\r]*", text or "")
+    if not match:
+        return None
+    value = int(match.group(1))
+    if value > 2359 or value % 100 >= 60:
+        return None
+    return value // 100 * 60 + value % 100
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet="$,0123456789.+-N/A ", max_size=10), min_size=1, max_size=200))
+def test_currency_matches_strip_and_read_rule(spark, values):
+    assert evaluate(spark, values, fn.parse_currency) == [python_currency(v) for v in values]
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.integers(0, 9999).map(str), SHORT_TEXT), min_size=1, max_size=200))
+def test_clock_minutes_matches_time_rule(spark, values):
+    assert evaluate(spark, values, fn.clock_minutes) == [python_clock_minutes(v) for v in values]
