@@ -10,6 +10,8 @@ join, or refuses with ``SizeBoundExceeded`` where no exact shuffle form exists.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.sources.workspace import shared_root
+
 # Largest lookup table broadcast or inlined into an expression.  The
 # station and code tables hold tens to hundreds of rows.
 DIMENSION_MAX_ROWS = 100_000
@@ -106,4 +108,7 @@ def materialized(df: DataFrame) -> DataFrame:
     aggregate.  The checkpoint folder comes from ``spark.checkpoint.dir`` and
     must be on shared storage.
     """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(df.sparkSession))
     return df.checkpoint(eager=True)
