@@ -14,7 +14,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 def words(text: Column) -> Column:
     """The words of ``text`` in order; an empty array for null, empty or blank text."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
-    return F.filter(F.split(trimmed, WHITE_SPACE_RUN), lambda w: w != "")
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, WHITE_SPACE_RUN))
 
 
 def word_count(text: Column) -> Column:
@@ -31,3 +31,8 @@ def ascii_lower(text: Column) -> Column:
 def unit_interval(*keys: Column) -> Column:
     """A number in (0, 1] that depends on the keys alone, evenly spread over different keys."""
     return (F.shiftrightunsigned(F.xxhash64(*keys), 11) + 1).cast("double") * F.lit(2.0**-53)
+
+
+def hashed_part(key: Column, parts: int) -> Column:
+    """The remainder, 0 to ``parts - 1``, of the CRC-32 of ``key`` as text."""
+    return F.crc32(F.coalesce(key.cast("string"), F.lit(""))) % parts

@@ -6,13 +6,18 @@ document or page, with the columns named in its description.
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import columns, mixing, sharding, simhash, token_counts, url_rules
+from blotter.llm import columns, decontaminate, language_id, lm_scoring, mixing, quality, sharding, simhash, token_counts, toxicity, url_rules
 from blotter.operators.lookup import materialized
 from blotter.sources.raw import raw_table
 
+# Labelled documents per class that the toxicity model learns from.
+TOXICITY_SAMPLE = 1_500
+TOXIC_FROM = 0.7
+
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -20,6 +25,13 @@ TOKEN_LIMIT = 4096
 
 SHINGLE_WORDS, DIFFERING_BITS = 3, 2
 
+# Documents labelled as good that the corpus is compared with.
+TRUSTED_SAMPLE = 5_000
+MIN_WORDS, MOST_REPEATED, MIN_QUALITY = 50, 0.5, -0.05
+
+# Documents per language that the language model learns from.
+LANGUAGE_SAMPLE = 1_000
+
 SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS = (5, 2, 1), 1.5, 2.0
 
 SHARDS = 16
@@ -72,3 +84,62 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     )
     grown = sharding.jump_shard(F.col("doc_id"), SHARDS + 1)
     return sharding.assign_shards(digest, SHARDS).withColumn("grown_shard", grown)
+
+
+def _labelled_sample(spark: SparkSession, root: str, label: str, value: int, docs: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` of ``docs`` whose ``label`` is ``value``, picked by a hash of the id."""
+    chosen = raw_table(spark, root, "labels").where(F.col(label) == value).select("doc_id")
+    chosen = chosen.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every document.
+
+    The model learns from the labels of two thirds of the documents; the others
+    are held out.
+    """
+    docs = raw_table(spark, root, "documents")
+    held_out = columns.hashed_part(F.col("doc_id"), 3) == 1
+    known = docs.where(~held_out)
+    samples = [_labelled_sample(spark, root, "toxic", value, known, TOXICITY_SAMPLE) for value in (0, 1)]
+    rows = [(r["text"] or "", value) for value, sample in enumerate(samples) for r in sample.orderBy("doc_id").select("text").collect()]
+    model = toxicity.train([text for text, _ in rows], np.array([value for _, value in rows], np.int64))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The text counts of every document, and whether quality rules keep it."""
+    docs = raw_table(spark, root, "documents")
+    trusted = _labelled_sample(spark, root, "quality", 1, docs, TRUSTED_SAMPLE)
+    return quality.judge_quality(docs, trusted, MIN_WORDS, MOST_REPEATED, MIN_QUALITY)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """``doc_id``, ``held_out``, ``lang_pred`` and ``score`` of every document.
+
+    Three quarters of the documents may be learned from; the others are held out.
+    """
+    docs = raw_table(spark, root, "documents")
+    held_out = columns.hashed_part(F.col("doc_id"), 4) == 2
+    languages = language_id.learn_languages(docs.where(~held_out), tokenizer_file(), LANGUAGE_SAMPLE)
+    found = language_id.identify_languages(docs, languages)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """``doc_id``, ``item_id`` and ``share`` for every document that holds a benchmark item."""
+    return decontaminate.find_leaks(raw_table(spark, root, "documents"), raw_table(spark, root, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probabilities of every document by single words and by the mixed model.
+
+    Six sevenths of the documents are learned from; the others are held out.
+    """
+    docs = raw_table(spark, root, "documents")
+    held_out = columns.hashed_part(F.col("doc_id"), 7) == 2
+    scored = lm_scoring.score_texts(docs, ~held_out)
+    first = ["doc_id", held_out.alias("held_out")]
+    return scored.select(*first, *scored.columns[1:])
