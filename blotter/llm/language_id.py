@@ -19,7 +19,7 @@ from blotter.llm.subwords import WordIndex, blocks, code_points, run_hashes
 
 # Longer runs of letters are scored in parts of this length.
 WORD_LETTERS = 40
-WORDS_AT_ONCE = 50_000
+WORDS_AT_ONCE = 8_000
 PASSES = 3
 SLOT_BITS = 20
 # Piece 0 stands for a letter that is no piece by itself.

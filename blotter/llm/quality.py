@@ -68,8 +68,9 @@ def statistics(docs: DataFrame) -> DataFrame:
 def bucket_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with ``ratios``: the log-likelihood ratio, trusted to all, of each bucket.
 
-    Both tables have ``text``.  Every bucket gets one count on top, so buckets
-    that a side lacks stay finite.
+    Both tables have ``text``.  The trusted counts get as many counts on top as
+    there are buckets, spread like the corpus, so what the trusted documents lack
+    speaks against a document, however few they are.
     """
 
     def counted(texts: DataFrame, name: str) -> DataFrame:
@@ -81,8 +82,12 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     sides = every.join(counted(docs, "raw"), "bucket", "left").join(counted(trusted, "good"), "bucket", "left").fillna(0)
     total = sides.agg(F.sort_array(F.collect_list(F.struct("bucket", "raw", "good"))).alias("b"), F.sum("raw").alias("raw"), F.sum("good").alias("good"))
-    shift = F.log((F.col("raw") + BUCKETS) / (F.col("good") + BUCKETS))
-    return total.select(F.transform("b", lambda b: F.log((b["good"] + 1) / (b["raw"] + 1)) + shift).alias("ratios"))
+
+    def ratio(b: Column) -> Column:
+        usual = (b["raw"] + 1) / (F.col("raw") + BUCKETS)
+        return F.log((b["good"] / usual + BUCKETS) / (F.col("good") + BUCKETS))
+
+    return total.select(F.transform("b", ratio).alias("ratios"))
 
 
 def judge_quality(

@@ -12,7 +12,7 @@ import pyarrow as pa
 
 LETTERS = re.compile(r"[^\W\d_]+")
 # Characters of text that a task works on at a time; a longer text is a block of its own.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
 
 HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
 

@@ -17,6 +17,7 @@ from blotter.llm.subwords import WordIndex, blocks, code_points, run_hashes
 
 SIZES = (3, 4, 5)
 BUCKET_BITS = 17
+WORDS_AT_ONCE = 8_000
 DIMENSIONS = 8
 # Neutral n-grams added to every bag, so that a few odd words cannot decide about a short text.
 NEUTRAL = 150
@@ -51,9 +52,11 @@ class Model:
         """The probability of each text to be toxic."""
         index = WordIndex(texts)
         bags = np.zeros((len(index.words), 2))
-        for buckets, owner in word_grams(index.words):
-            bags[:, 0] += np.bincount(owner, self.weights[buckets], len(bags))
-            bags[:, 1] += np.bincount(owner, minlength=len(bags))
+        for k in range(0, len(bags), WORDS_AT_ONCE):
+            part = bags[k : k + WORDS_AT_ONCE]
+            for buckets, owner in word_grams(index.words[k : k + WORDS_AT_ONCE]):
+                part[:, 0] += np.bincount(owner, self.weights[buckets], len(part))
+                part[:, 1] += np.bincount(owner, minlength=len(part))
         total = index.sums(bags)
         return 1 / (1 + np.exp(-(self.bias + total[:, 0] / (total[:, 1] + NEUTRAL))))
 
