@@ -74,10 +74,12 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """
 
     def counted(texts: DataFrame, name: str) -> DataFrame:
-        hashes = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
-        # explode_outer: explode would first filter by the array's size and build it word by word for that.
-        buckets = hashed_features(texts.select(hashes.alias("hashes"))).select(F.explode_outer("buckets").alias("bucket"))
-        return buckets.groupBy("bucket").agg(F.count("*").alias(name))
+        # explode_outer: explode would first build the array once more, only to filter by its size.
+        each = texts.select(words(F.col("text")).alias("words")).select("words", F.posexplode_outer("words").alias("i", "word"))
+        word, after = F.xxhash64("word"), F.get("words", F.col("i") + 1)
+        pair = F.when(after.isNotNull(), F.xxhash64(word, F.xxhash64(after)))
+        hashes = each.where("word is not null").select(F.explode(F.array(word, pair)).alias("h"))
+        return hashes.groupBy(F.pmod("h", F.lit(BUCKETS)).cast("int").alias("bucket")).agg(F.count("*").alias(name))
 
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     sides = every.join(counted(docs, "raw"), "bucket", "left").join(counted(trusted, "good"), "bucket", "left").fillna(0)
