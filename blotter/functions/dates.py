@@ -21,7 +21,7 @@ STRICT_DATE_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 # The shape a strict date must have: month 01-12, day 01-31, four-digit year,
 # hour 01-12, minutes and seconds 00-59, upper-case AM or PM.
 STRICT_DATE_RANGES = (
-    r"^(0[1-9]|1[0-2])/(0[1-9]|[12]\d|3[01])/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d (AM|PM)$"
+    r"^(0[1-9]|1[0-2])/(0[1-9]|[12]\d|3[01])/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d (AM|PM)\z"
 )
 
 

@@ -57,7 +57,7 @@ def parse_currency(col: Column | str) -> Column:
     '$', '$250,000+', empty) gives null.
     """
     cleaned = F.regexp_replace(_c(col), r"[$,]", "")
-    plain_number = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+    plain_number = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
     return F.when(cleaned.rlike(plain_number), cleaned.try_cast("double"))
 
 

@@ -84,5 +84,5 @@ def missing_value_counts(df: DataFrame) -> DataFrame:
 
 
 def null_profile(df: DataFrame) -> DataFrame:
-    """One row per column: ``n_rows, column_name, n_missing`` (see ``missing_value_counts``)."""
-    return missing_value_counts(df).select("n_rows", F.inline("columns"))
+    """One row per column with missing values: ``n_rows, column_name, n_missing``."""
+    return missing_value_counts(df).select("n_rows", F.inline("columns")).where("n_missing > 0")

@@ -18,7 +18,7 @@ from blotter.functions import (
     signed_int,
     strict_date,
 )
-from blotter.operators import checked_array, materialized, rate_by, top_k_per_group
+from blotter.operators import materialized, rate_by, top_k_per_group
 from blotter.plans import sql_text as q
 from blotter.plans.reports import ASSAULT_PHRASE, is_closed
 
@@ -423,37 +423,33 @@ SELECT incident_id, area, occurred_on, reported_on, delay_days FROM ({_delays_sq
 # Similarity of crime mixes
 # --------------------------------------------------------------------------
 
-def area_crime_mix_similarity(incidents: DataFrame, max_areas: int = 10_000) -> DataFrame:
+def area_crime_mix_similarity(incidents: DataFrame) -> DataFrame:
     """Cosine similarity of the crime-code count vectors of every two areas.
 
     The vectors are the aggregated (area, crime code) counts, computed in one
-    pass and materialised, since the size check, the area list, the norms and
-    the dot products all read them.  Dot products
+    pass and materialised, since the norms and the dot products both read
+    them.  Dot products
     come from joining those counts on the crime code, so the join input is
-    bounded by areas x codes, not by incidents.  The list of areas is inlined
-    (after a size check) to enumerate every pair, including pairs that share
-    no code and so have similarity 0.
+    bounded by areas x codes, not by incidents.  The areas are joined with each
+    other for the result's pairs, which include those that share no code and so
+    have similarity 0.
     """
     counts = materialized(
         with_area(incidents).groupBy("area", "crime_code").agg(F.count("*").alias("n"))
     )
-    norms = counts.groupBy("area").agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("norm"))
+    norms = counts.groupBy("area").agg(F.sqrt(F.sum(F.col("n").cast("double") * F.col("n"))).alias("norm"))
     a = counts.select(F.col("area").alias("area_a"), "crime_code", F.col("n").alias("n_a"))
     b = counts.select(F.col("area").alias("area_b"), "crime_code", F.col("n").alias("n_b"))
     dots = (
         a.join(b, "crime_code")
         .where(F.col("area_a") < F.col("area_b"))
         .groupBy("area_a", "area_b")
-        .agg(F.sum(F.col("n_a") * F.col("n_b")).alias("dot"))
-    )
-    all_areas = checked_array(norms, F.col("area"), max_areas)
-    pairs = norms.withColumn("__areas", all_areas).select(
-        F.col("area").alias("area_a"),
-        F.col("norm").alias("norm_a"),
-        F.explode(F.filter("__areas", lambda other: other > F.col("area"))).alias("area_b"),
+        .agg(F.sum(F.col("n_a").cast("double") * F.col("n_b")).alias("dot"))
     )
+    norms_a = norms.select(F.col("area").alias("area_a"), F.col("norm").alias("norm_a"))
     norms_b = norms.select(F.col("area").alias("area_b"), F.col("norm").alias("norm_b"))
-    scored = pairs.join(norms_b, "area_b").join(dots, ["area_a", "area_b"], "left")
+    pairs = norms_a.join(norms_b, F.col("area_a") < F.col("area_b"))
+    scored = pairs.join(dots, ["area_a", "area_b"], "left")
     cosine = F.coalesce(F.col("dot"), F.lit(0)).cast("double") / (F.col("norm_a") * F.col("norm_b"))
     # Rounding can push the cosine of proportional vectors a hair above 1.
     similarity = F.least(cosine, F.lit(1.0))

@@ -413,28 +413,18 @@ def audit_table(name: str, table: DataFrame) -> DataFrame:
 def audit_tables(spark, root: str, names) -> DataFrame:
     """Audits each stored table under ``root``; an unreadable table gives an error row.
 
-    Tables are opened one by one, so a missing or unreadable table is reported
+    Tables are read one by one, so a missing or damaged table is reported
     (with its error message) and the audit goes on with the rest.  The result
     is one DataFrame: ``table_name, n_rows, column_name, n_missing, error``.
     """
-    parts = []
-    failures = []
+    rows = []
     for name in names:
         try:
-            table = spark.read.parquet(table_path(root, name))
-            table.schema  # opening the table reads its footers; errors surface here
-        except Exception as exc:  # any failure to open is reported, not raised
-            failures.append((name, None, None, None, f"{type(exc).__name__}: {exc}".strip()[:2000] or "unreadable"))
-            continue
-        parts.append(audit_table(name, table))
-    if failures:
-        parts.append(spark.createDataFrame(failures, AUDIT_SCHEMA))
-    if not parts:
-        return spark.createDataFrame([], AUDIT_SCHEMA)
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+            # At most one row per column; reading them here also finds damaged files.
+            rows += map(tuple, audit_table(name, spark.read.parquet(table_path(root, name))).collect())
+        except Exception as exc:  # any failure to read is reported, not raised
+            rows.append((name, None, None, None, f"{type(exc).__name__}: {exc}".strip()))
+    return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
 AUDIT_SCHEMA = "table_name string, n_rows bigint, column_name string, n_missing bigint, error string"

@@ -102,7 +102,7 @@ def incident_null_profile(incidents: DataFrame) -> DataFrame:
 INCIDENT_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT count(*) AS n_rows, '{c}' AS column_name, "
     f"CAST(count_if({c} IS NULL{' OR isnan(' + c + ')' if c in ('lat', 'lon') else ''}) AS BIGINT) AS n_missing "
-    f"FROM {q.INCIDENTS} i"
+    f"FROM {q.INCIDENTS} i HAVING n_missing > 0"
     for c in INCIDENT_COLUMNS
 )
 
