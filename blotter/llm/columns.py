@@ -7,20 +7,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\u000b\f\r"
-WHITE_SPACE_RUN = r"[\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words(text: Column) -> Column:
     """The words of ``text`` in order; an empty array for null, empty or blank text."""
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, WHITE_SPACE_RUN))
+    # Splitting at a plain space avoids a regular expression, which takes most of the time.
+    spaced = F.coalesce(text, F.lit(""))
+    for other in WHITE_SPACE[1:]:
+        spaced = F.replace(spaced, F.lit(other), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def word_count(text: Column) -> Column:
     """The number of words as a long; 0 for null."""
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
-    return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, WHITE_SPACE_RUN))).cast("long")
+    return F.size(words(text)).cast("long")
 
 
 def ascii_lower(text: Column) -> Column:
