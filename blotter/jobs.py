@@ -262,7 +262,7 @@ def approx_distance_median_by_division(spark: SparkSession, root: str) -> DataFr
 
 
 def sample_incidents_by_area(spark: SparkSession, root: str) -> DataFrame:
-    return approx.sample_incidents_by_area(raw_incidents(spark, root))
+    return approx.sample_incidents_by_area(raw_incidents(spark, root, with_position=True))
 
 
 # Table maintenance ------------------------------------------------------------

@@ -3,10 +3,7 @@
 from blotter.operators.aggregate import count_where, missing_value_counts, null_profile, rate_by
 from blotter.operators.lookup import (
     DIMENSION_MAX_ROWS,
-    SizeBoundExceeded,
-    bounded_count,
     broadcast_if_small,
-    checked_array,
     fits,
     join_normalized,
     lookup_codes,
@@ -16,10 +13,7 @@ from blotter.operators.ranking import top_k_per_group
 
 __all__ = [
     "DIMENSION_MAX_ROWS",
-    "SizeBoundExceeded",
-    "bounded_count",
     "broadcast_if_small",
-    "checked_array",
     "count_where",
     "fits",
     "join_normalized",

@@ -4,7 +4,7 @@ Lookup tables (stations, the code list) are broadcast to every task so the
 large incident table is never shuffled for a join.  A table is only broadcast
 after a bounded count proves it small: ``df.limit(n + 1).count()`` reads at
 most ``n + 1`` rows.  Beyond the bound each operator falls back to a shuffle
-join, or refuses with ``SizeBoundExceeded`` where no exact shuffle form exists.
+join with the same result.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,26 +17,11 @@ from blotter.sources.workspace import shared_root
 DIMENSION_MAX_ROWS = 100_000
 
 
-class SizeBoundExceeded(ValueError):
-    """A table that must be small holds more rows than the allowed bound."""
-
-
 def fits(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows, reading at most one row more."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_count(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> int:
-    """The row count of ``df``; raises ``SizeBoundExceeded`` above ``max_rows``.
-
-    Reads at most ``max_rows + 1`` rows.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise SizeBoundExceeded(f"table larger than {max_rows} rows cannot be inlined")
-    return n
-
-
 def broadcast_if_small(
     df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS, bounded_by: DataFrame | None = None
 ) -> DataFrame:
@@ -49,17 +34,6 @@ def broadcast_if_small(
     return F.broadcast(df) if fits(df if bounded_by is None else bounded_by, max_rows) else df
 
 
-def checked_array(df: DataFrame, element: Column, max_rows: int = DIMENSION_MAX_ROWS) -> Column:
-    """All values of ``element`` over ``df``, as one array-valued scalar subquery.
-
-    The subquery is evaluated once per query and its result is shipped to the
-    tasks like a broadcast.  Raises ``SizeBoundExceeded`` when ``df`` is larger
-    than ``max_rows``.
-    """
-    bounded_count(df, max_rows)
-    return df.select(F.collect_list(element)).scalar()
-
-
 def join_normalized(
     fact: DataFrame,
     dim: DataFrame,

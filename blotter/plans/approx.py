@@ -6,7 +6,7 @@
   (``percentile_approx``), also merged map-side
 * frequent codes: exact per-code counts; the code vocabulary is small, so the
   partial aggregate is already as compact as a sketch
-* per-area samples: Bernoulli sampling of each row
+* per-area samples: a hashed draw for each row
 """
 
 from pyspark.sql import DataFrame
@@ -82,10 +82,12 @@ def sample_incidents_by_area(
 ) -> DataFrame:
     """A reproducible Bernoulli sample of incidents with an area.
 
-    Each row with a non-empty area is kept independently with probability
-    ``fraction``, so every area is sampled at that rate.  The same seed and
-    input (read with the same file splits) give the same sample.
+    Each row with a non-empty area is kept with probability ``fraction``, so
+    every area is sampled at that rate.  The draw is a hash of the seed and the
+    row's ``file_name`` and ``row_index``, so it doesn't depend on how Spark
+    splits the files.
     """
-    return with_area(incidents).sample(withReplacement=False, fraction=fraction, seed=seed).select(
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "file_name", "row_index"), 11) * F.lit(2.0**-53)
+    return with_area(incidents).where(draw < fraction).select(
         *INCIDENT_COLUMNS
     )

@@ -3,17 +3,19 @@
 Stations are a small lookup table (tens of rows).  Reports that pair an
 incident with its own division's station broadcast the station table after a
 size check.  Reports that need *every* station for each incident (the
-nearest station) inline the checked station list as one array and pick the
-minimum per row with ``transform`` and ``array_min``: one pass over the
-incidents, no join and no shuffle of incident rows.
+nearest station) compile a short station list into one expression: one pass
+over the incidents, no join and no shuffle of incident rows.  Long station lists
+are joined on map cells.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import located, planar_km, range_label, station_key, upper_key
 from blotter.functions.geo import KM_PER_DEGREE
-from blotter.operators import DIMENSION_MAX_ROWS, bounded_count, checked_array
+from blotter.operators import broadcast_if_small, materialized
 from blotter.plans import sql_text as q
 from blotter.plans.reports import incidents_at_stations
 
@@ -75,9 +77,10 @@ FROM p GROUP BY 1, 2
 
 
 # Up to this many stations the nearest-station search is unrolled into one
-# compiled expression over the station values; beyond it a per-row lambda over
-# the station array (a scalar subquery) is used instead.
-UNROLLED_STATIONS_MAX = 256
+# compiled expression over the station values; larger tables are searched by map cells.
+UNROLLED_STATIONS_MAX = 64
+# Sides of those cells in degrees; the last hold every position.
+CELL_SIDES = (0.1, 1.0, 10.0, 1000.0)
 
 
 def _station_element() -> Column:
@@ -122,44 +125,59 @@ def _candidate_sql(station) -> str:
     )
 
 
-def with_nearest_station(
-    incidents: DataFrame, stations: DataFrame, max_stations: int = DIMENSION_MAX_ROWS
-) -> DataFrame:
+def with_nearest_station(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Adds ``nearest``: the struct (distance_km, station_id, division, skey) of the
     station closest to each located incident, ties by station id.
 
     Keeps located incidents only (both coordinates present, not (0, 0)).  Every
-    station is a candidate, whatever the incident's recorded area.
-
-    Up to ``UNROLLED_STATIONS_MAX`` stations, their values are fetched once
-    with a bounded read (as a broadcast would fetch them) and the search
-    becomes a single ``least`` over one candidate struct per station, which
-    compiles to plain code.  Larger station tables, after a bounded count
-    against ``max_stations``, are inlined as an array-valued scalar subquery
-    and searched with ``array_min`` over a ``transform``.
+    station with a position is a candidate, whatever the incident's recorded
+    area; without any, ``nearest`` has null fields.
+
+    Up to ``UNROLLED_STATIONS_MAX`` stations, their values are fetched with a
+    bounded read, as a broadcast would fetch them, and the search is a single
+    ``least`` over one candidate per station.  Larger tables give the same
+    result through joins on map cells.
     """
     rows = incidents.where(located("lat", "lon"))
+    placed = stations.where(F.col("lat").between(-90, 90) & F.col("lon").between(-360, 360))
+    placed = placed.select(_station_element().alias("s")).select("s.*")
     # One bounded read both proves the table small and fetches its values.
-    values = stations.select(_station_element().alias("s")).select("s.*").limit(
-        UNROLLED_STATIONS_MAX + 1
-    ).collect()
-    if 2 <= len(values) <= UNROLLED_STATIONS_MAX:
-        candidates = ", ".join(_candidate_sql(v) for v in values)
-        # One SQL expression, parsed once: building it column by column would
-        # cost one driver-to-JVM call per node.
-        return rows.withColumn("nearest", F.expr(f"least({candidates})"))
-    bounded_count(stations, max_stations)
-    station_array = stations.select(F.collect_list(_station_element())).scalar()
-    searched = rows.withColumn("__stations", station_array).withColumn(
-        "nearest",
-        F.array_min(
-            F.transform(
-                "__stations",
-                lambda s: _candidate(s["slat"], s["slon"], s["station_id"], s["division"], s["skey"]),
-            )
-        ),
-    )
-    return searched.drop("__stations")
+    values = placed.limit(UNROLLED_STATIONS_MAX + 1).collect()
+    if len(values) > UNROLLED_STATIONS_MAX:
+        return _nearest_by_cells(rows, placed)
+    # One SQL expression, parsed once: building it column by column would
+    # cost one driver-to-JVM call per node.
+    candidates = [_candidate_sql(v) for v in values]
+    if len(candidates) < 2:
+        nowhere = Row(slat=None, slon=None, station_id=None, division=None, skey=None)
+        return rows.withColumn("nearest", F.expr((candidates or [_candidate_sql(nowhere)])[0]))
+    return rows.withColumn("nearest", F.expr(f"least({', '.join(candidates)})"))
+
+
+def _nearest_by_cells(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Adds ``nearest`` by joining the distinct positions with the stations around them.
+
+    Whatever lies outside a cell and its eight neighbours is at least one side
+    away, so a station nearer than that is the answer.  The other positions go
+    on to larger cells.
+    """
+    narrowest = stations.agg(F.min(F.cos(F.radians("slat")))).first()[0]
+    waiting, found = rows.select("lat", "lon").distinct(), []
+    candidate = _candidate(*(F.col(c) for c in ("slat", "slon", "station_id", "division", "skey")))
+    for side in CELL_SIDES:
+        around = stations
+        for cell, degrees in (("cell_y", "slat"), ("cell_x", "slon")):
+            own = F.floor(F.col(degrees) / side)
+            around = around.withColumn(cell, F.explode(F.array(own - 1, own, own + 1)))
+        cells = waiting.withColumns({"cell_y": F.floor(F.col("lat") / side), "cell_x": F.floor(F.col("lon") / side)})
+        best = cells.join(around, ["cell_y", "cell_x"], "left").groupBy("lat", "lon").agg(F.min(candidate).alias("nearest"))
+        best = materialized(best)
+        sure = F.coalesce(F.col("nearest.distance_km") < KM_PER_DEGREE * side * narrowest, F.lit(False))
+        last = side == CELL_SIDES[-1]
+        found.append(best if last else best.where(sure))
+        waiting = best.where(~sure).select("lat", "lon")
+    answers = reduce(DataFrame.unionByName, found)
+    return rows.join(answers, ["lat", "lon"]).select(*rows.columns, "nearest")
 
 
 def nearest_station_per_incident(incidents: DataFrame, stations: DataFrame) -> DataFrame:
@@ -190,9 +208,7 @@ def incidents_nearer_other_station(incidents: DataFrame, stations: DataFrame) ->
     """
     keys = stations.select(station_key("division").alias("k")).distinct()
     rows = incidents.select("area_name", "lat", "lon").withColumn("area_key", upper_key("area_name"))
-    rows = rows.withColumn("__keys", checked_array(keys, F.col("k"))).where(
-        F.array_contains("__keys", F.col("area_key"))
-    ).drop("__keys")
+    rows = rows.join(broadcast_if_small(keys, bounded_by=stations), F.col("area_key") == F.col("k"), "left_semi")
     nearest = with_nearest_station(rows, stations)
     per_area = nearest.groupBy("area_key").agg(
         F.count("*").alias("n_incidents"),

@@ -229,8 +229,12 @@ FORECAST_HISTORY_MONTHS = 48
 
 
 def monthly_area_counts(incidents: DataFrame) -> DataFrame:
-    """Incidents per area and month of a strict occurrence date, as ``month_start`` dates."""
-    rows = incidents.select(
+    """Incidents per area and month of a strict occurrence date, as ``month_start`` dates.
+
+    Lines that occurred after their own report are mistyped and left out.
+    """
+    mistyped = F.coalesce(strict_date("date_occ") > strict_date("date_reported"), F.lit(False))
+    rows = incidents.where(~mistyped).select(
         area_key("area_name").alias("area"), F.trunc(strict_date("date_occ"), "month").alias("month_start")
     ).where(F.col("area").isNotNull() & F.col("month_start").isNotNull())
     return rows.groupBy("area", "month_start").agg(F.count("*").alias("n"))
@@ -251,7 +255,7 @@ def incident_volume_forecast(
     than the all-history mean.  Returns ``area, month ('yyyy-MM'),
     forecast_incidents``.
     """
-    counts = monthly_area_counts(incidents)
+    counts = materialized(monthly_area_counts(incidents))
     last = counts.agg(F.max("month_start")).scalar()
     start = F.add_months(last, -history)
     in_window = (F.col("month_start") >= start) & (F.col("month_start") < last)

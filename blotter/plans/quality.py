@@ -8,6 +8,7 @@ produce tables write them once and return the stored result.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from blotter.functions import (
     area_key,
@@ -26,7 +27,7 @@ from blotter.functions import (
 from blotter.operators import missing_value_counts
 from blotter.plans import sql_text as q
 from blotter.plans.reports import is_closed
-from blotter.schemas import INCIDENT_COLUMNS
+from blotter.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from blotter.sources.files import table_path, write_table
 
 # Status descriptions the feed defines; anything else is unknown.
@@ -88,24 +89,17 @@ WHERE strict_year IS DISTINCT FROM token_year
 def dedupe_incidents(incidents: DataFrame) -> DataFrame:
     """One row per distinct incident line over all columns (nulls equal, exact text).
 
-    A line whose report number occurs once is distinct by definition, so only
-    the lines of repeated numbers are de-duplicated.  The repeated numbers come
-    from a partial aggregate of the number column alone; adaptive execution
-    broadcasts them when they turn out small, and then the lines of unique
-    numbers pass through without any shuffle.  Identical lines are combined
-    map-side, so a line repeated very often never lands whole in one task.
+    Identical lines are combined map-side, so a line repeated very often never
+    lands whole in one task.
     """
-    repeated = _repeated_ids(incidents)
-    same_id = incidents["incident_id"].eqNullSafe(repeated["__id"])
-    singles = incidents.join(repeated, same_id, "left_anti")
-    repeats = incidents.join(repeated, same_id, "left_semi").dropDuplicates()
-    return singles.unionByName(repeats)
+    return incidents.dropDuplicates()
 
 
-def _repeated_ids(incidents: DataFrame) -> DataFrame:
-    """Report numbers (null included) on more than one line, with their line counts."""
-    counts = incidents.groupBy("incident_id").agg(F.count("*").alias("n_rows"))
-    return counts.where(F.col("n_rows") > 1).select(F.col("incident_id").alias("__id"), "n_rows")
+def line_digest() -> Column:
+    """A digest of all incident columns; lines have the same one only if they are equal."""
+    # Adding 0.0 turns -0.0 into 0.0, which count as equal.
+    columns = [(F.col(c) + F.lit(0.0)).alias(c) if c in ("lat", "lon") else F.col(c) for c in INCIDENT_COLUMNS]
+    return F.sha2(F.to_json(F.struct(*columns)), 256)
 
 
 DEDUPE_INCIDENTS_SQL = f"SELECT DISTINCT * FROM {q.INCIDENTS} i"
@@ -114,23 +108,12 @@ DEDUPE_INCIDENTS_SQL = f"SELECT DISTINCT * FROM {q.INCIDENTS} i"
 def conflicting_incident_ids(incidents: DataFrame) -> DataFrame:
     """Report numbers that occur with differing content.
 
-    Only a report number that occurs more than once can conflict, so rows are
-    first counted per number (a partial aggregate: one small row per number
-    and task crosses the shuffle).  Whole rows are then grouped into distinct
-    versions only for the repeated numbers, and versions are counted per
-    number; no number's rows are ever gathered in one place.  Adaptive
-    execution turns the semi-join into a broadcast when the repeated numbers
-    turn out small at run time; otherwise it is a shuffle join on the number,
-    which moves about as much data as grouping whole rows directly would.
+    Lines are counted per number and digest of their content, then per number.
+    Only numbers and digests cross the shuffle, combined map-side.
     """
-    repeated = _repeated_ids(incidents)
-    candidates = incidents.join(repeated, incidents["incident_id"].eqNullSafe(repeated["__id"]), "left_semi")
-    versions = candidates.groupBy(*INCIDENT_COLUMNS).agg(F.count("*").alias("n"))
-    per_id = versions.groupBy("incident_id").agg(F.count("*").alias("n_versions")).where(
-        F.col("n_versions") > 1
-    )
-    joined = repeated.join(per_id, repeated["__id"].eqNullSafe(per_id["incident_id"]))
-    return joined.select("incident_id", "n_rows", "n_versions")
+    versions = incidents.groupBy("incident_id", line_digest().alias("digest")).agg(F.count("*").alias("n"))
+    per_id = versions.groupBy("incident_id").agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_versions"))
+    return per_id.where(F.col("n_versions") > 1)
 
 
 CONFLICTING_INCIDENT_IDS_SQL = f"""
@@ -310,15 +293,18 @@ def quarantine_invalid_incidents(incidents: DataFrame, out_root: str) -> DataFra
     return quarantined.select("incident_id", F.explode("failed_checks").alias("check_name"))
 
 
+VALIDATED_SCHEMA = StructType([*INCIDENT_SCHEMA.fields]).add("failed_checks", ArrayType(StringType())).add("outcome", "string")
+
+
 def clean_table(spark, out_root: str) -> DataFrame:
     """The clean rows written by ``quarantine_invalid_incidents``, with their incident columns."""
-    stored = spark.read.parquet(table_path(out_root, "validated"))
+    stored = spark.read.schema(VALIDATED_SCHEMA).parquet(table_path(out_root, "validated"))
     return stored.where(F.col("outcome") == "clean").select(*INCIDENT_COLUMNS)
 
 
 def quarantine_table(spark, out_root: str) -> DataFrame:
     """The quarantined rows written by ``quarantine_invalid_incidents``, with ``failed_checks``."""
-    stored = spark.read.parquet(table_path(out_root, "validated"))
+    stored = spark.read.schema(VALIDATED_SCHEMA).parquet(table_path(out_root, "validated"))
     return stored.where(F.col("outcome") == "quarantined").select(*INCIDENT_COLUMNS, "failed_checks")
 
 

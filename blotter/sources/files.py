@@ -35,7 +35,10 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Writes headered CSV that ``read_csv`` reads back unchanged, replacing ``path``."""
+    """Writes headered CSV for ``read_csv``, replacing ``path``.
+
+    Values come back unchanged unless they hold a line break, which ends the row.
+    """
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
@@ -59,11 +62,12 @@ def write_table(
 
     Returns the stored table read back, so later steps read the written files
     instead of recomputing the plan.  With ``partition_by`` the table is split
-    into one folder per value; a null value gets its own folder.
+    into one folder per value; a null value gets its own folder.  Types are those
+    of ``df``, also for an empty table.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     path = table_path(root, name)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -28,12 +28,14 @@ def raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def raw_incidents(spark: SparkSession, root: str) -> DataFrame:
+def raw_incidents(spark: SparkSession, root: str, with_position: bool = False) -> DataFrame:
     """All incident lines of both extracts, appended by column name.
 
-    Repeated lines stay: nothing is de-duplicated.
+    Repeated lines stay: nothing is de-duplicated.  ``with_position`` adds
+    ``file_name`` and ``row_index``, which tell repeated lines apart.
     """
-    first, *rest = [raw_table(spark, root, name) for name in INCIDENT_EXTRACTS]
+    position = ["_metadata.file_name", "_metadata.row_index"] if with_position else []
+    first, *rest = [raw_table(spark, root, name).select("*", *position) for name in INCIDENT_EXTRACTS]
     for other in rest:
         first = first.unionByName(other)
     return first

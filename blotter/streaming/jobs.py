@@ -10,21 +10,24 @@ repeating rows:
 * appends go through the file sink, whose commit log makes each batch's files
   visible exactly once;
 * running aggregates keep their state in the checkpoint and republish the
-  whole (small) result table after each batch, overwriting the previous one,
-  so a replayed batch rewrites the same result.
+  whole (small) result table after each batch as a version of its own, so a
+  replayed batch rewrites the same result and readers always find a whole one.
 
-Deduplicating a stream keeps every distinct row seen so far as state; for
+Deduplicating a stream keeps a digest of every distinct row as state; for
 large inputs configure the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``) before the first run.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from blotter.functions import area_key, strict_date
 from blotter.plans.ingest import empty_text_as_null
 from blotter.plans.profiles import report_delays
+from blotter.plans.quality import line_digest
 from blotter.plans.reports import (
     closure_rates,
     incidents_at_stations,
@@ -70,9 +73,27 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _overwrite_each_batch(path: str):
+def stored_rows(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The rows stored at ``table``; none if no run has written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def latest_version(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The newest complete version of a result table that a stream republishes."""
+    versions = stored_rows(spark, table, StructType([*schema.fields]).add("version", "long"))
+    newest = versions.agg(F.max("version")).scalar()
+    return versions.where(F.col("version") == newest).drop("version")
+
+
+def _publish_each_batch(table: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        # A single file appears in one step, so readers never see half a version.
+        batch.repartition(1).write.mode("overwrite").parquet(f"{table}/version={batch_id}")
 
     return publish
 
@@ -94,16 +115,17 @@ def stream_ingest_incidents(stream: DataFrame, table: str, checkpoint: str) -> D
         .start(table)
     )
     run_until_caught_up(query)
-    return stream.sparkSession.read.parquet(table)
+    return stored_rows(stream.sparkSession, table, stream.schema)
 
 
 def stream_dedupe_incidents(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Stores the first occurrence of each distinct incident line; later repeats are dropped.
 
-    The rows seen so far are the query's state, kept in the checkpoint, so a
-    repeat arriving after a restart is still recognised.
+    The digests of the lines seen so far are the query's state, kept in the
+    checkpoint, so a repeat arriving after a restart is still recognised.
     """
-    return stream_ingest_incidents(stream.dropDuplicates(), table, checkpoint)
+    distinct = stream.withColumn("digest", line_digest()).dropDuplicates(["digest"]).drop("digest")
+    return stream_ingest_incidents(distinct, table, checkpoint)
 
 
 def stream_late_report_alerts(
@@ -125,26 +147,26 @@ def stream_late_report_alerts(
         .start(table)
     )
     run_until_caught_up(query)
-    return stream.sparkSession.read.parquet(table)
+    return stored_rows(stream.sparkSession, table, alerts.schema)
 
 
 def _publish_complete(result: DataFrame, table: str, checkpoint: str) -> DataFrame:
     query = (
         result.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_each_batch(table))
+        .foreachBatch(_publish_each_batch(table))
         .trigger(availableNow=True)
         .start()
     )
     run_until_caught_up(query)
-    return result.sparkSession.read.parquet(table)
+    return latest_version(result.sparkSession, table, result.schema)
 
 
 def stream_closure_rates(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Keeps closed-case counts and percentages per (area_name, year) up to date.
 
     The running counts are streaming aggregation state; after each batch the
-    full, updated rate table replaces the published one at ``table``.
+    full, updated rate table is published as the newest version at ``table``.
     """
     rates = closure_rates(stream, lenient=False, keep_zero=True).select(
         "area_name", F.col("year").cast("int"), "n_total", "n_closed", "closed_pct"
@@ -189,7 +211,7 @@ def stream_daily_counts(
         .start(table)
     )
     run_until_caught_up(query)
-    return stream.sparkSession.read.parquet(table)
+    return stored_rows(stream.sparkSession, table, result.schema)
 
 
 def stream_weapon_incidents(

@@ -133,17 +133,17 @@ def test_code_list_parsing(codes):
         ("0400", "Attack had begun"), ("0500", None)], key=repr)
 
 
-def test_nearest_station_unrolled_and_lambda_forms_agree(spark, incidents, stations):
+def test_nearest_station_unrolled_and_by_map_cells_agree(spark, incidents, stations):
     from blotter.plans import geo
 
     unrolled = rows_of(geo.nearest_station_per_incident(incidents, stations))
     limit = geo.UNROLLED_STATIONS_MAX
     try:
         geo.UNROLLED_STATIONS_MAX = 1
-        by_lambda = rows_of(geo.nearest_station_per_incident(incidents, stations))
+        by_cells = rows_of(geo.nearest_station_per_incident(incidents, stations))
     finally:
         geo.UNROLLED_STATIONS_MAX = limit
-    assert unrolled == by_lambda
+    assert sorted(unrolled) == sorted(by_cells)
     assert {r[0] for r in unrolled} == {"1", "2", "3", "5", "6", "7", "10", "11", "12"}
 
 

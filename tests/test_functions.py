@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from blotter import functions as fn
 from blotter.operators import (
-    SizeBoundExceeded,
-    bounded_count,
-    checked_array,
     count_where,
     null_profile,
     rate_by,
@@ -120,13 +117,3 @@ def test_null_profile_treats_nan_as_missing_only_in_floats(spark):
     df = spark.createDataFrame([(None, float("nan"), "NaN"), ("x", 1.0, None)], "s string, d double, t string")
     profile = {r.column_name: (r.n_rows, r.n_missing) for r in null_profile(df).collect()}
     assert profile == {"s": (2, 1), "d": (2, 1), "t": (2, 1)}
-
-
-def test_size_bounds(spark):
-    small = spark.range(5)
-    assert bounded_count(small, 5) == 5
-    with pytest.raises(SizeBoundExceeded):
-        bounded_count(small, 4)
-    with pytest.raises(SizeBoundExceeded):
-        checked_array(small, F.col("id"), 4)
-    assert sorted(spark.range(1).select(checked_array(small, F.col("id"), 5)).first()[0]) == [0, 1, 2, 3, 4]
