@@ -8,6 +8,9 @@ from the last stored stage, and a lost executor costs no more than its tasks.
 * benchmark: documents that hold a benchmark item go
 * mixing: documents are left out or repeated until each source has its share
 * shards: every document gets a shard and its place there
+
+Ids may be missing or repeated, so the first stage stores a key for every row;
+the stages up to the mixing tell rows apart by it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,35 +25,46 @@ from blotter.sources.workspace import work_dir
 MIN_LANGUAGE_SCORE = 0.5
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``ids``; null counts as a value."""
-    ids = materialized(ids.select(F.col("doc_id").alias("gone")).distinct())
-    return docs.join(broadcast_if_small(ids), F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+# Unique per row, from the first stage to the mixing.
+ROW_KEY = "row_key"
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is not in ``keys``."""
+    return docs.join(broadcast_if_small(materialized(keys.select(ROW_KEY).distinct())), ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without letters and those that fit no language, as learned from ``lang``."""
-    languages = language_id.learn_languages(docs, jobs.tokenizer_file(), jobs.LANGUAGE_SAMPLE)
-    found = language_id.identify_languages(docs, languages)
-    return without(docs, found.where((F.col("lang_pred") == "und") | (F.col("score") < MIN_LANGUAGE_SCORE)))
+    """Drops texts without letters and those that fit no language, as learned from ``lang``; adds ``row_key``."""
+    keyed = docs.withColumn("sample_key", F.xxhash64("doc_id", "text"))
+    languages = language_id.learn_languages(keyed, jobs.tokenizer_file(), jobs.LANGUAGE_SAMPLE, "sample_key")
+    # The whole row takes the place of an id, so each row is judged by itself.
+    found = language_id.identify_languages(docs.select(F.struct("*").alias("doc"), "text"), languages, "doc")
+    kept = found.where((F.col("lang_pred") != "und") & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    return kept.select("doc.*", F.monotonically_increasing_id().alias(ROW_KEY))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.DIFFERING_BITS)
-    return without(docs, groups.where("doc_id != component_id"))
+    """Keeps one document of each group of near duplicates, the one with the smallest id, nulls last."""
+    groups = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.DIFFERING_BITS, ROW_KEY)
+    others = materialized(groups.where(f"{ROW_KEY} != component_id").select(ROW_KEY, "component_id"))
+    members = others.union(others.select("component_id", "component_id").distinct())
+    members = materialized(docs.select(ROW_KEY, "doc_id").join(broadcast_if_small(members), ROW_KEY))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY))[ROW_KEY]
+    kept = members.groupBy("component_id").agg(first.alias(ROW_KEY))
+    return without(docs, members.join(kept, ROW_KEY, "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold an item of the ``benchmark`` table."""
-    return without(docs, decontaminate.find_leaks(docs, raw_table(spark, sf_dir, "benchmark")))
+    return without(docs, decontaminate.find_leaks(docs, raw_table(spark, sf_dir, "benchmark"), ROW_KEY))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats and leaves out documents until every source comes near its target."""
     size = columns.word_count(F.col("text"))
     mixed = mixing.mix_to_targets(docs, size, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE, jobs.MOST_REPEATS)
-    return mixing.emit_copies(mixed).select(*docs.columns)
+    return mixing.emit_copies(mixed).select(*(c for c in docs.columns if c != ROW_KEY))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
