@@ -18,6 +18,8 @@ large inputs configure the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``) before the first run.
 """
 
+from uuid import uuid4
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -223,21 +225,40 @@ def stream_weapon_incidents(
 ) -> DataFrame:
     """Keeps per-division weapon incident counts and mean station distance up to date.
 
-    Uses the batch report's plan on the stream: the station table is
-    broadcast and the weapon codes are inlined after size checks, so each
-    arriving row is tested in place; the running counts and distance sums are
-    streaming aggregation state, and the whole per-division table is
-    republished after each batch.
+    Each batch goes through the batch report's plan, so code lists of any size
+    work.  Its totals are stored below ``checkpoint`` under the batch's number,
+    and the sums over all batches so far are republished as the whole table.
     """
-    paired = incidents_at_stations(stream.select("area_name", "lat", "lon", "mocodes"), stations)
-    totals = weapon_incident_flags(paired, codes).groupBy("area_name").agg(
-        F.count("*").alias("n_incidents"),
-        F.sum("distance_km").alias("sum_distance_km"),
-        F.count("distance_km").alias("n_measured"),
-    )
-    result = totals.select(
-        "area_name",
-        F.try_divide(F.col("sum_distance_km"), F.col("n_measured")).alias("avg_distance_km"),
-        "n_incidents",
+    sums = {name: F.sum(name).alias(name) for name in ("n_incidents", "sum_distance_km", "n_measured")}
+    stored = f"{checkpoint}/batch_totals"
+    publish = _publish_each_batch(table)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        paired = incidents_at_stations(batch.select("area_name", "lat", "lon", "mocodes"), stations)
+        totals = weapon_incident_flags(paired, codes).groupBy("area_name").agg(
+            F.count("*").alias("n_incidents"),
+            F.sum("distance_km").alias("sum_distance_km"),
+            F.count("distance_km").alias("n_measured"),
+        )
+        named = totals.withColumns({"batch": F.lit(batch_id).cast("long"), "attempt": F.lit(str(uuid4()))})
+        # A single file appears in one step, so every stored attempt is whole.
+        named.repartition(1).write.mode("append").parquet(stored)
+        every = batch.sparkSession.read.schema(named.schema).parquet(stored).where(F.col("batch") <= batch_id)
+        # A batch that was run again after a failure counts once.
+        attempts = every.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+        result = every.join(attempts, ["batch", "attempt"]).groupBy("area_name").agg(*sums.values())
+        publish(result.select(
+            "area_name",
+            F.try_divide(F.col("sum_distance_km"), F.col("n_measured")).alias("avg_distance_km"),
+            "n_incidents",
+        ), batch_id)
+
+    query = (
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(add)
+        .trigger(availableNow=True)
+        .start()
     )
-    return _publish_complete(result, table, checkpoint)
+    run_until_caught_up(query)
+    schema = StructType().add("area_name", "string").add("avg_distance_km", "double").add("n_incidents", "long")
+    return latest_version(stream.sparkSession, table, schema)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter.plans import quality, reports
 from blotter.schemas import INCIDENT_SCHEMA
+from blotter.streaming import jobs as streaming
 from tests.helpers import rows_of
 
 # Made-up incident rows: (id, date_occ, area_name, crime_desc, mocodes, victim_age, status_desc, lat, lon)
@@ -122,6 +123,20 @@ def test_weapon_incidents_without_inlined_codes(incidents, stations, codes):
     assert sorted(rows_of(per_key, 4), key=repr) == sorted(expected, key=repr)
 
 
+def test_weapon_incidents_of_a_stream_with_a_long_code_list(spark, incidents, stations, codes, tmp_path):
+    more = spark.range(100_001).select(F.concat(F.lit("x"), "id").alias("code"), F.lit("Other").alias("description"))
+    landing = f"{tmp_path}/landing"
+    # The second half arrives after the first run has stopped.
+    for half in (F.col("incident_id").cast("int") % 2 == 0, F.col("incident_id").cast("int") % 2 == 1):
+        incidents.where(half).write.mode("append").parquet(landing)
+        stream = streaming.incident_parquet_stream(spark, landing)
+        found = streaming.stream_weapon_incidents(
+            stream, stations, codes.select("code", "description").union(more), f"{tmp_path}/table", f"{tmp_path}/checkpoint"
+        )
+    expected = [("CENTRAL", 27.5625, 2), ("N HOLLYWOOD", 9.1186, 1), ("WEST LA", None, 1)]
+    assert sorted(rows_of(found, 4), key=repr) == sorted(expected, key=repr)
+
+
 def test_off_null_island(incidents):
     kept = {r[0] for r in quality.incidents_off_null_island(incidents).select("incident_id").collect()}
     assert kept == {str(i) for i in range(1, 13)} - {"4", "9"}
