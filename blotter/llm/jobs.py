@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import columns, decontaminate, language_id, lm_scoring, mixing, quality, sharding, simhash, token_counts, toxicity, url_rules
+from blotter.llm import columns, decontaminate, language_id, lm_scoring, mixing, neighbours, prefix_tree, quality, sharding, simhash, token_counts, toxicity, url_rules, vector_codes
 from blotter.operators.lookup import materialized
 from blotter.sources.raw import raw_table
 
@@ -36,6 +36,14 @@ SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS = (5, 2, 1), 1.5, 2.0
 
 SHARDS = 16
 
+# One row in a hundred asks for its nearest neighbours.
+NEIGHBOUR_QUERIES, NEIGHBOURS = "id % 100 = 0", 10
+
+VECTOR_PARTS, CODEBOOK_ENTRIES, CODEBOOK_ROUNDS, VECTOR_SCALE = 16, 64, 2, 256
+
+# Up to so many turns of a conversation may come from the one that opens its block of ids.
+SHARED_TURNS, ID_BLOCK = 5, 100
+
 
 def tokenizer_file(name: str = TOKENIZER) -> str:
     """The path of a tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -143,3 +151,26 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = lm_scoring.score_texts(docs, ~held_out)
     first = ["doc_id", held_out.alias("held_out")]
     return scored.select(*first, *scored.columns[1:])
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` (distance) of the vectors nearest to every hundredth one."""
+    return neighbours.nearest_neighbours(raw_table(spark, root, "embeddings"), NEIGHBOUR_QUERIES, NEIGHBOURS)
+
+
+def vector_code_table(spark: SparkSession, root: str) -> DataFrame:
+    """``vec_id``, ``code``, ``error``, ``label_error`` and ``codebooks_sha256`` of every vector."""
+    vectors = raw_table(spark, root, "embeddings")
+    return vector_codes.compress_vectors(vectors, VECTOR_PARTS, CODEBOOK_ENTRIES, CODEBOOK_ROUNDS, VECTOR_SCALE)
+
+
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """The tree of all conversation openings, one row per distinct opening.
+
+    Every conversation first gets its opening turns from the one that starts
+    its block of a hundred ids; how many depends on a hash of its own id.
+    """
+    turns = prefix_tree.ordered_turns(raw_table(spark, root, "conversations"))
+    key = F.col("conv_id")
+    opened = prefix_tree.share_openings(turns, key - key % ID_BLOCK, F.crc32(key.cast("string")) % (SHARED_TURNS + 1), SHARED_TURNS)
+    return prefix_tree.prefix_nodes(opened)
