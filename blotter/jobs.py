@@ -8,9 +8,10 @@ run from the command line: ``python -m blotter <job> <data root> [<output>]``.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import approx, codes, geo, ingest, models, profiles, quality, reports, views
+from blotter.plans import addresses, alerts, approx, clusters, codes, drift, geo, ingest, models, positions, profiles, quality, reports, series, views
 from blotter.sources.workspace import work_dir
 from blotter.sources.raw import (
+    INCIDENT_EXTRACTS,
     raw_census,
     raw_code_lines,
     raw_income,
@@ -265,6 +266,37 @@ def sample_incidents_by_area(spark: SparkSession, root: str) -> DataFrame:
     return approx.sample_incidents_by_area(raw_incidents(spark, root, with_position=True))
 
 
+# Series, alerts and repairs -------------------------------------------------
+
+def crime_series(spark: SparkSession, root: str) -> DataFrame:
+    return series.crime_series(raw_incidents(spark, root))
+
+
+def weekly_spike_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return alerts.weekly_spike_alerts(raw_incidents(spark, root))
+
+
+def fill_missing_positions(spark: SparkSession, root: str) -> DataFrame:
+    return positions.fill_missing_positions(raw_incidents(spark, root))
+
+
+def extract_drift(spark: SparkSession, root: str) -> DataFrame:
+    return drift.extract_drift(*(raw_table(spark, root, name) for name in INCIDENT_EXTRACTS))
+
+
+def similar_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return addresses.similar_addresses(raw_incidents(spark, root))
+
+
+def neighbour_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    return clusters.neighbour_hotspots(raw_incidents(spark, root))
+
+
+def audit_stored_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and missing values of the ingested tables in ``root``."""
+    return ingest.audit_stored_tables(spark, root)
+
+
 # Table maintenance ------------------------------------------------------------
 
 def store_incidents_by_year(spark: SparkSession, root: str) -> DataFrame:

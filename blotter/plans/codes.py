@@ -95,14 +95,18 @@ SELECT crime_code, rank, mo_code, n_occurrences FROM r WHERE rank <= 5
 
 
 def unknown_mo_codes(incidents: DataFrame, code_lines: DataFrame) -> DataFrame:
-    """Tokens used on incidents that equal no code of the list.
+    """Tokens used on incidents that equal no code of the list, given as text lines."""
+    return unlisted_codes(incidents, parse_code_lines(code_lines))
+
+
+def unlisted_codes(incidents: DataFrame, codes: DataFrame) -> DataFrame:
+    """Tokens used on incidents that equal no ``code`` of ``codes``.
 
     Each row's distinct tokens are exploded once, carrying how often the token
     occurs on that row, so the same pass gives both all occurrences and the
-    number of rows holding the token.  The known codes are broadcast (after a
-    size check) for the anti-join.
+    number of rows holding the token.  Tokens are counted first, so the known
+    ones are dropped from a table with one row per token.
     """
-    known = parse_code_lines(code_lines).select("code").distinct()
     tokens = incidents.select(code_tokens("mocodes").alias("tokens")).where(F.size("tokens") > 0)
     per_row = tokens.select(
         F.explode(F.array_distinct("tokens")).alias("mo_code"), "tokens"
@@ -110,11 +114,11 @@ def unknown_mo_codes(incidents: DataFrame, code_lines: DataFrame) -> DataFrame:
         "mo_code",
         (F.size("tokens") - F.size(F.array_remove("tokens", F.col("mo_code")))).alias("n_on_row"),
     )
-    unknown = per_row.join(broadcast_if_small(known), per_row["mo_code"] == known["code"], "left_anti")
-    return unknown.groupBy("mo_code").agg(
+    counts = per_row.groupBy("mo_code").agg(
         F.sum("n_on_row").cast("bigint").alias("n_occurrences"),
         F.count("*").alias("n_incident_rows"),
     )
+    return counts.join(broadcast_if_small(codes.select("code")), F.col("mo_code") == F.col("code"), "left_anti")
 
 
 UNKNOWN_MO_CODES_SQL = f"""

@@ -8,6 +8,7 @@ audit (``blotter.schemas.STORED_TABLES``), so every ingested table is audited.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from blotter.schemas import (
     STATION_SCHEMA,
     STORED_TABLES,
 )
-from blotter.sources.files import read_csv, read_lines, write_table
+from blotter.sources.files import read_csv, read_lines, table_path, write_table
+from blotter.sources.raw import INCIDENT_EXTRACTS
 
 
 def empty_text_as_null(df: DataFrame) -> DataFrame:
@@ -115,6 +117,18 @@ class RawInputs:
     stations: str
     mo_codes: str
 
+    @classmethod
+    def in_folder(cls, folder: str) -> "RawInputs":
+        """The files under the names that the feeds deliver them with."""
+        folder = folder.rstrip("/")
+        return cls(
+            incident_extracts=[f"{folder}/{name}.csv" for name in INCIDENT_EXTRACTS],
+            census=f"{folder}/census_2010_zip.csv",
+            income=f"{folder}/income_2015_zip.csv",
+            stations=f"{folder}/police_stations.csv",
+            mo_codes=f"{folder}/mo_code_lines.txt",
+        )
+
 
 def ingest_all(spark: SparkSession, inputs: RawInputs, root: str) -> Mapping[str, DataFrame]:
     """Runs the five ingest jobs; returns the stored tables by name."""
@@ -158,17 +172,16 @@ def run_reports(spark: SparkSession, inputs: RawInputs, root: str) -> DataFrame:
     Returns one row per report: ``report_name, n_rows`` (rows of the stored
     report table).  Every table is replaced on a rerun.
     """
-    tables = ingest_all(spark, inputs, root)
-    summaries = []
-    for name, report in build_reports(tables).items():
-        stored = write_table(report, root, name)
-        summaries.append(stored.agg(F.count("*").alias("n_rows")).select(
-            F.lit(name).alias("report_name"), "n_rows"
-        ))
-    result = summaries[0]
-    for other in summaries[1:]:
-        result = result.unionByName(other)
-    return result
+    return store_reports(build_reports(ingest_all(spark, inputs, root)), root)
+
+
+def store_reports(built: Mapping[str, DataFrame], root: str) -> DataFrame:
+    """Stores each report under its name and returns ``report_name, n_rows`` of the stored tables."""
+    summaries = [
+        write_table(report, root, name).agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("report_name"), "n_rows")
+        for name, report in built.items()
+    ]
+    return reduce(DataFrame.unionByName, summaries)
 
 
 # --------------------------------------------------------------------------
@@ -198,6 +211,20 @@ def year_layout(incidents: DataFrame) -> DataFrame:
     return with_occurrence_year(incidents).hint("rebalance", "occ_year")
 
 
+def replace_stored_years(corrections: DataFrame, root: str, name: str = "incidents_by_year") -> DataFrame:
+    """Replaces the years that ``corrections`` hold in the table of ``store_incidents_by_year``.
+
+    Only the folders of these years are written anew, in one step after all
+    rows are stored; the files of other years are not touched.  Corrections
+    without a year replace the rows without one.  Applying the same
+    corrections again changes nothing.  They must not be read from the stored
+    table itself.  Returns the whole table as it is afterwards.
+    """
+    rows, path = year_layout(corrections), table_path(root, name)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("occ_year").parquet(path)
+    return corrections.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def upsert_incidents(
     spark: SparkSession,
     base: DataFrame,

@@ -320,7 +320,11 @@ INCOME_BAND_LABELS = ("under 20k", "20k-40k", "40k-80k", "80k and over")
 
 def income_per_capita_bands(income_raw: DataFrame, census: DataFrame) -> DataFrame:
     """Rows of the income-per-person report counted by income band."""
-    rows = income_per_capita(income_raw, census)
+    return income_bands(income_per_capita(income_raw, census))
+
+
+def income_bands(rows: DataFrame) -> DataFrame:
+    """The rows of an income-per-person report counted by income band."""
     band = range_label("income_per_capita", INCOME_BAND_BOUNDS, INCOME_BAND_LABELS, "unknown")
     return rows.groupBy(band.alias("band")).agg(F.count("*").alias("n_rows"))
 

@@ -10,16 +10,14 @@ repeating rows:
 * appends go through the file sink, whose commit log makes each batch's files
   visible exactly once;
 * running aggregates keep their state in the checkpoint and republish the
-  whole (small) result table after each batch as a version of its own, so a
-  replayed batch rewrites the same result and readers always find a whole one.
+  whole (small) result table after each batch; the last two versions are kept,
+  so a replayed batch rewrites its own and readers always find a whole one.
 
 Deduplicating a stream keeps a digest of every distinct row as state; for
 large inputs configure the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``) before the first run.
 """
 
-from uuid import uuid4
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,19 +83,30 @@ def stored_rows(spark: SparkSession, table: str, schema: StructType) -> DataFram
         return spark.createDataFrame([], schema)
 
 
-def latest_version(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """The newest complete version of a result table that a stream republishes."""
-    versions = stored_rows(spark, table, StructType([*schema.fields]).add("version", "long"))
-    newest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == newest).drop("version")
+def versions(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The rows of the versions kept of a table that a stream republishes, each with its ``version``."""
+    return stored_rows(spark, table, StructType([*schema.fields]).add("version", "long"))
 
 
-def _publish_each_batch(table: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # A single file appears in one step, so readers never see half a version.
-        batch.repartition(1).write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+def latest_version(spark: SparkSession, table: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The newest complete version of a result table that a stream republishes, or the newest one ``before``."""
+    kept = versions(spark, table, schema)
+    if before is not None:
+        kept = kept.where(F.col("version") < before)
+    newest = kept.agg(F.max("version").alias("newest")).first()["newest"]
+    return kept.where(F.col("version") == F.lit(newest).cast("long")).select(*schema.names)
 
-    return publish
+
+def publish_version(result: DataFrame, table: str, version: int) -> None:
+    """Stores ``result`` as a version of ``table``, in place of the one before the last."""
+    # Versions take turns in two folders, so the last one stays whole meanwhile.  A
+    # single file appears in one step, so readers never see half a version.
+    numbered = result.withColumn("version", F.lit(version).cast("long"))
+    numbered.repartition(1).write.mode("overwrite").parquet(f"{table}/turn={version % 2}")
+
+
+def _publish_each_batch(table: str):
+    return lambda batch, batch_id: publish_version(batch, table, batch_id)
 
 
 # --------------------------------------------------------------------------
@@ -226,32 +235,25 @@ def stream_weapon_incidents(
     """Keeps per-division weapon incident counts and mean station distance up to date.
 
     Each batch goes through the batch report's plan, so code lists of any size
-    work.  Its totals are stored below ``checkpoint`` under the batch's number,
-    and the sums over all batches so far are republished as the whole table.
+    work.  The running totals are stored below ``checkpoint``; a batch adds its
+    own to those of the batch before, so a batch that is run again after a
+    failure counts once.
     """
-    sums = {name: F.sum(name).alias(name) for name in ("n_incidents", "sum_distance_km", "n_measured")}
-    stored = f"{checkpoint}/batch_totals"
-    publish = _publish_each_batch(table)
+    running = StructType().add("area_name", "string").add("n_incidents", "long").add("sum_distance_km", "double").add("n_measured", "long")
+    stored = f"{checkpoint}/running_totals"
 
     def add(batch: DataFrame, batch_id: int) -> None:
         paired = incidents_at_stations(batch.select("area_name", "lat", "lon", "mocodes"), stations)
-        totals = weapon_incident_flags(paired, codes).groupBy("area_name").agg(
-            F.count("*").alias("n_incidents"),
-            F.sum("distance_km").alias("sum_distance_km"),
-            F.count("distance_km").alias("n_measured"),
+        hits = weapon_incident_flags(paired, codes).select(
+            "area_name", F.lit(1).cast("long").alias("n_incidents"), F.col("distance_km").alias("sum_distance_km"),
+            F.col("distance_km").isNotNull().cast("long").alias("n_measured"),
         )
-        named = totals.withColumns({"batch": F.lit(batch_id).cast("long"), "attempt": F.lit(str(uuid4()))})
-        # A single file appears in one step, so every stored attempt is whole.
-        named.repartition(1).write.mode("append").parquet(stored)
-        every = batch.sparkSession.read.schema(named.schema).parquet(stored).where(F.col("batch") <= batch_id)
-        # A batch that was run again after a failure counts once.
-        attempts = every.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-        result = every.join(attempts, ["batch", "attempt"]).groupBy("area_name").agg(*sums.values())
-        publish(result.select(
-            "area_name",
-            F.try_divide(F.col("sum_distance_km"), F.col("n_measured")).alias("avg_distance_km"),
-            "n_incidents",
-        ), batch_id)
+        before = latest_version(batch.sparkSession, stored, running, before=batch_id)
+        sums = (F.sum(name).alias(name) for name in running.names[1:])
+        publish_version(hits.unionByName(before).groupBy("area_name").agg(*sums), stored, batch_id)
+        totals = latest_version(batch.sparkSession, stored, running, before=batch_id + 1)
+        mean = F.try_divide(F.col("sum_distance_km"), F.col("n_measured")).alias("avg_distance_km")
+        publish_version(totals.select("area_name", mean, "n_incidents"), table, batch_id)
 
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
@@ -262,3 +264,32 @@ def stream_weapon_incidents(
     run_until_caught_up(query)
     schema = StructType().add("area_name", "string").add("avg_distance_km", "double").add("n_incidents", "long")
     return latest_version(stream.sparkSession, table, schema)
+
+
+def stream_status_revisions(opened: DataFrame, closed: DataFrame, table: str, checkpoint: str, most_days: int = 60) -> DataFrame:
+    """Pairs open reports with the revisions that close them within ``most_days``, as both stream in.
+
+    ``opened`` has ``incident_id`` and ``arrived_on``, ``closed`` also
+    ``status_desc``.  Each distinct pair is appended to ``table`` once:
+    ``incident_id``, ``opened_on``, ``closed_on``, ``status_desc`` and
+    ``days_open``.  Rows may arrive up to a day out of order.  A report is
+    forgotten once no revision can pair with it any more, and a revision once
+    no earlier report can arrive, so the state holds about ``most_days`` of
+    reports however long the streams run.
+    """
+
+    def distinct(stream: DataFrame, at: str, *others: str) -> DataFrame:
+        rows = stream.select("incident_id", F.timestamp_seconds(F.unix_date("arrived_on") * 86400).alias(at), *others)
+        return rows.withWatermark(at, "1 day").dropDuplicates()
+
+    first, then = distinct(opened, "opened_at").alias("first"), distinct(closed, "closed_at", "status_desc").alias("then")
+    in_time = F.expr(f"closed_at >= opened_at AND closed_at <= opened_at + INTERVAL {most_days} DAYS")
+    pairs = first.join(then, (F.col("first.incident_id") == F.col("then.incident_id")) & in_time)
+    day = lambda at: F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int"))
+    result = pairs.select(
+        "first.incident_id", day(F.col("opened_at")).alias("opened_on"), day(F.col("closed_at")).alias("closed_on"), "status_desc",
+        F.floor((F.unix_seconds("closed_at") - F.unix_seconds("opened_at")) / 86400).cast("int").alias("days_open"),
+    )
+    query = result.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start(table)
+    run_until_caught_up(query)
+    return stored_rows(opened.sparkSession, table, result.schema)

@@ -1,6 +1,6 @@
 """The command line lists jobs and stores a job's result."""
 
-from blotter.__main__ import available_jobs, main
+from blotter.__main__ import available_jobs, available_tasks, main
 from blotter.sources.workspace import work_dir
 
 
@@ -8,7 +8,7 @@ def test_lists_jobs(capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
     assert "top_closure_rates" in listed and "weapon_mentions_by_station" in listed
-    assert set(listed) == set(available_jobs())
+    assert set(listed) == set(available_jobs() | available_tasks())
 
 
 def test_stores_a_result(spark, root_tiny):
