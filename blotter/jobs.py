@@ -292,6 +292,10 @@ def neighbour_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return clusters.neighbour_hotspots(raw_incidents(spark, root))
 
 
+def near_repeat_test(spark: SparkSession, root: str) -> DataFrame:
+    return clusters.near_repeat_test(raw_incidents(spark, root))
+
+
 def audit_stored_tables(spark: SparkSession, root: str) -> DataFrame:
     """Rows and missing values of the ingested tables in ``root``."""
     return ingest.audit_stored_tables(spark, root)
