@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.lookup import broadcast_if_small, materialized
+from blotter.operators.lookup import materialized
 from blotter.plans import sql_text as q
 from blotter.plans.profiles import address_key
 
@@ -26,7 +26,7 @@ def similar_addresses(incidents: DataFrame, least: float = LEAST_SIMILARITY) ->
 
     Not all addresses of a house number are compared.  Two sets this similar
     must share one of their rarest pieces: with the pieces in order of how many
-    addresses have them, one of the first ``size - ceil(least * size) + 1``.
+    addresses of the house number have them, one of the first ``size - ceil(least * size) + 1``.
     Only addresses that meet in such a piece are candidates, and a pair counts
     at the first piece it meets in.
     """
@@ -35,9 +35,9 @@ def similar_addresses(incidents: DataFrame, least: float = LEAST_SIMILARITY) ->
     house = F.substring_index("address", " ", 1).alias("house")
     addresses = materialized(counts.select("address", "n", house, pieces_of(F.col("address")).alias("pieces")))
 
-    single = addresses.select("address", F.explode("pieces").alias("piece"))
-    spread = materialized(single.groupBy("piece").agg(F.count("*").alias("n_addresses")))
-    ranked = single.join(broadcast_if_small(spread), "piece").groupBy("address").agg(F.sort_array(F.collect_list(F.struct("n_addresses", "piece"))).alias("ranked"))
+    single = addresses.select("house", "address", F.explode("pieces").alias("piece"))
+    spread = single.groupBy("house", "piece").agg(F.count("*").alias("n_addresses"))
+    ranked = single.join(spread, ["house", "piece"]).groupBy("address").agg(F.sort_array(F.collect_list(F.struct("n_addresses", "piece"))).alias("ranked"))
     size = F.size("ranked")
     # The slack keeps products that are whole numbers from being rounded up.
     rarest = F.slice(F.col("ranked.piece"), F.lit(1), (size - F.ceil(size * least - 1e-9) + 1).cast("int"))

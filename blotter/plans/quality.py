@@ -6,6 +6,8 @@ times collapses inside each task before anything is shuffled.  Jobs that
 produce tables write them once and return the stored result.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
@@ -95,11 +97,22 @@ def dedupe_incidents(incidents: DataFrame) -> DataFrame:
     return incidents.dropDuplicates()
 
 
+def line_columns() -> list[Column]:
+    """All incident columns, with values that count as equal made the same."""
+    # Adding 0.0 turns -0.0 into 0.0.
+    return [(F.col(c) + F.lit(0.0)).alias(c) if c in ("lat", "lon") else F.col(c) for c in INCIDENT_COLUMNS]
+
+
 def line_digest() -> Column:
     """A digest of all incident columns; lines have the same one only if they are equal."""
-    # Adding 0.0 turns -0.0 into 0.0, which count as equal.
-    columns = [(F.col(c) + F.lit(0.0)).alias(c) if c in ("lat", "lon") else F.col(c) for c in INCIDENT_COLUMNS]
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
+    return F.sha2(F.to_json(F.struct(*line_columns())), 256)
+
+
+def line_hashes() -> list[Column]:
+    """Two 64-bit hashes of all incident columns, which together tell lines apart."""
+    # Hashing passes over nulls, so a number with one bit per null column goes first.
+    nulls = reduce(Column.__add__, (F.when(F.col(c).isNull(), F.lit(1 << n)).otherwise(F.lit(0)).cast("long") for n, c in enumerate(INCIDENT_COLUMNS)))
+    return [F.xxhash64(F.lit(start), nulls, *line_columns()).alias(f"hash_{start}") for start in (1, 2)]
 
 
 DEDUPE_INCIDENTS_SQL = f"SELECT DISTINCT * FROM {q.INCIDENTS} i"
@@ -108,10 +121,10 @@ DEDUPE_INCIDENTS_SQL = f"SELECT DISTINCT * FROM {q.INCIDENTS} i"
 def conflicting_incident_ids(incidents: DataFrame) -> DataFrame:
     """Report numbers that occur with differing content.
 
-    Lines are counted per number and digest of their content, then per number.
-    Only numbers and digests cross the shuffle, combined map-side.
+    Lines are counted per number and hash of their content, then per number.
+    Only numbers and hashes cross the shuffle, combined map-side.
     """
-    versions = incidents.groupBy("incident_id", line_digest().alias("digest")).agg(F.count("*").alias("n"))
+    versions = incidents.groupBy("incident_id", *line_hashes()).agg(F.count("*").alias("n"))
     per_id = versions.groupBy("incident_id").agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_versions"))
     return per_id.where(F.col("n_versions") > 1)
 
