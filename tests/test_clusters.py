@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.plans import addresses, clusters
 from tests.test_series_and_alerts import feed_date, incidents
@@ -47,10 +48,11 @@ def test_near_repeats_match_all_pairs_and_dealt_dates(spark):
     assert found["2"]["p_value"] < 0.01 < 0.05 < found["1"]["p_value"]
 
 
-def test_chance_with_few_points_is_exact():
-    assert clusters.chance_of_pairs(2, 1, 1, 0, 1, 0) == 1.0
-    assert clusters.chance_of_pairs(3, 1, 1, 0, 1, 0) == pytest.approx(1 / 3, abs=0.02)
-    assert clusters.chance_of_pairs(5, 0, 0, 0, 3, 1) == 1.0
+def test_chance_with_few_points_is_exact(spark):
+    cases = [(2, 1, 1.0, 0.0, 1.0, 0.0), (3, 1, 1.0, 0.0, 1.0, 0.0), (5, 0, 0.0, 0.0, 3.0, 1.0), (4, 3, 6.0, 12.0, 3.0, 3.0)]
+    rows = spark.createDataFrame(cases, "n long, found long, a double, b double, c double, d double")
+    found = [r[0] for r in rows.coalesce(1).select(clusters.chance_of_pairs(*map(F.col, rows.columns))).collect()]
+    assert found == pytest.approx([1, 1 / 3, 1, 1])
 
 
 def test_addresses_written_differently(spark):
