@@ -70,8 +70,9 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """``doc_id``, ``size`` in words, ``source_size``, ``target`` and ``taken`` words per document."""
     docs = raw_table(spark, root, "documents")
-    sizes = materialized(docs.select("doc_id", "source", columns.word_count(F.col("text")).alias("size")))
-    mixed = mixing.mix_to_targets(sizes, F.col("size"), SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS)
+    # The text takes part in the draw, so documents without an id are not all drawn alike.
+    sizes = docs.select("doc_id", "source", F.xxhash64("doc_id", "text").alias("draw"), columns.word_count(F.col("text")).alias("size"))
+    mixed = mixing.mix_to_targets(materialized(sizes), F.col("size"), SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS, "draw")
     taken = F.col("size") * F.col("copies")
     return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 

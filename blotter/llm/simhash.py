@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.graph import connected_components
 from blotter.operators.lookup import broadcast_if_small, materialized
 
 BITS = 64
@@ -182,28 +183,10 @@ def fingerprint_links(values: DataFrame, radius: int) -> DataFrame:
     return dealt.repartition("mask", "bits").sortWithinPartitions("mask", "bits").mapInArrow(search, "a long, b long")
 
 
-def connect(links: DataFrame) -> DataFrame:
-    """The smallest id that each linked id reaches, as ``id`` and ``root``.
-
-    Every round hangs each id's larger neighbours, then its smaller ones, onto
-    the smallest; that ends when all ids hang on their root.
-    """
-
-    def hang(pairs: DataFrame, larger: bool) -> DataFrame:
-        near = pairs.union(pairs.select("b", "a")) if larger else pairs
-        least = near.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-        moved = near.join(least, "a")
-        if larger:
-            return moved.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
-        own = least.select("a", F.col("least").alias("b"))
-        return moved.select(F.col("b").alias("a"), F.col("least").alias("b")).union(own).where("a != b")
-
-    pairs = materialized(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    while True:
-        hung = materialized(hang(hang(pairs, True), False).distinct())
-        if hung.exceptAll(pairs).isEmpty() and pairs.exceptAll(hung).isEmpty():
-            return hung.select(F.col("a").alias("id"), F.col("b").alias("root"))
-        pairs = hung
+def fingerprint_groups(values: DataFrame, radius: int) -> DataFrame:
+    """``values`` (distinct ``fingerprint`` and its ``id``, both long) with ``component_id``, the smallest id that links reach."""
+    roots = connected_components(fingerprint_links(values, radius)).withColumnRenamed("root", "component_id")
+    return values.join(roots, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
 
 
 def near_duplicates(
@@ -223,8 +206,26 @@ def near_duplicates(
     hashed = materialized(fingerprints(docs, shingle, id_col, text_col))
     # Copies meet here, so a group of equal texts goes on as one row.
     values = materialized(hashed.groupBy("fingerprint").agg(F.min("id").cast("long").alias("id")).where("id is not null"))
-    roots = connect(fingerprint_links(values, radius))
-    components = values.join(roots, "id", "left").select("fingerprint", F.coalesce("root", "id").alias("component_id"))
+    components = fingerprint_groups(values, radius).select("fingerprint", "component_id")
     return hashed.join(components, "fingerprint", "left").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_first_of_groups(docs: DataFrame, shingle: int, radius: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id, nulls last.
+
+    Groups are those of ``near_duplicates``.  Ids may be missing or repeated:
+    of several rows with the smallest id, one stays.  Only documents that are
+    not alone in their group are moved.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), text_col)
+    hashed = fingerprints(rows, shingle, "doc", text_col).withColumnRenamed("id", "doc")
+    counts = materialized(hashed.groupBy("fingerprint").agg(F.count("*").alias("n")))
+    groups = materialized(fingerprint_groups(counts.withColumn("id", F.col("fingerprint")), radius))
+    crowded = groups.groupBy("component_id").agg(F.sum("n").alias("n")).where("n > 1").select("component_id")
+    members = materialized(groups.join(crowded, "component_id").select("fingerprint", "component_id"))
+    known = hashed.join(broadcast_if_small(members), "fingerprint", "left")
+    order = F.struct(F.col("doc")[id_col].isNull(), F.col("doc")[id_col], F.xxhash64(F.col("doc")[text_col]))
+    firsts = known.where("component_id is not null").groupBy("component_id").agg(F.min_by("doc", order).alias("doc"))
+    return known.where("component_id is null").select("doc.*").unionByName(firsts.select("doc.*"))

@@ -6,6 +6,7 @@ import re
 import xxhash
 
 from blotter.llm import simhash
+from blotter.operators.graph import connected_components
 from tests.llm.corpora import SCHEMA, by_id, documents
 
 
@@ -50,7 +51,7 @@ def test_links_in_crowded_shards_are_complete(spark, monkeypatch):
         values |= {b ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) ^ (1 << rng.choice([0, 20, 63])) for _ in range(120)}
     prints = list(enumerate(values))
     df = spark.createDataFrame([(i, simhash.signed(v)) for i, v in prints], "id long, fingerprint long")
-    roots = {r["id"]: r["root"] for r in simhash.connect(simhash.fingerprint_links(df, 2)).collect()}
+    roots = {r["id"]: r["component_id"] for r in simhash.fingerprint_groups(df, 2).collect()}
     assert {i: roots.get(i, i) for i, _ in prints} == plain_groups(prints, 2)
 
 
@@ -66,5 +67,16 @@ def test_tree_finds_exactly_what_is_near():
 
 def test_long_chains_become_one_group(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, 201), (201, 200)], "a long, b long")
-    roots = {r["id"]: r["root"] for r in simhash.connect(links).collect()}
-    assert roots == {i: 0 for i in range(1, 101)} | {201: 200}
+    roots = {r["id"]: r["root"] for r in connected_components(links).collect()}
+    assert roots == dict.fromkeys(range(101), 0) | {200: 200, 201: 200}
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = documents()
+    docs = spark.createDataFrame([r + ("x", 1) for r in rows], SCHEMA + ", fingerprint string, component_id int").repartition(4)
+    kept = simhash.keep_first_of_groups(docs, 3, 2)
+    assert kept.columns == docs.columns
+    components = simhash.near_duplicates(docs.where("doc_id is not null"), 3, 2)
+    groups = {r["component_id"] for r in components.collect()}
+    left = [r["doc_id"] for r in kept.collect()]
+    assert sorted(i for i in left if i is not None) == sorted(groups) and left.count(None) <= 1
