@@ -122,7 +122,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The text counts of every document, and whether quality rules keep it."""
     docs = raw_table(spark, root, "documents")
     trusted = _labelled_sample(spark, root, "quality", 1, docs, TRUSTED_SAMPLE)
-    return quality.judge_quality(docs, trusted, MIN_WORDS, MOST_REPEATED, MIN_QUALITY)
+    judged = quality.judge_quality(docs, trusted, MIN_WORDS, MOST_REPEATED, MIN_QUALITY)
+    return judged.select(*(c for c in judged.columns if c != "score"), "score")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
