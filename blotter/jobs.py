@@ -8,7 +8,7 @@ run from the command line: ``python -m blotter <job> <data root> [<output>]``.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import addresses, alerts, approx, clusters, codes, drift, geo, ingest, models, positions, profiles, quality, reports, series, views
+from blotter.plans import addresses, alerts, approx, clusters, codes, drift, geo, ingest, models, positions, profiles, quality, release, reports, series, sites, views
 from blotter.sources.workspace import work_dir
 from blotter.sources.raw import (
     INCIDENT_EXTRACTS,
@@ -112,6 +112,10 @@ def closure_rates_by_crime_type(spark: SparkSession, root: str) -> DataFrame:
     return profiles.closure_rates_by_crime_type(raw_incidents(spark, root))
 
 
+def closure_rates_given_crime_mix(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.closure_rates_given_crime_mix(raw_incidents(spark, root))
+
+
 def closure_rate_trend(spark: SparkSession, root: str) -> DataFrame:
     return profiles.closure_rate_trend(raw_incidents(spark, root))
 
@@ -296,6 +300,14 @@ def near_repeat_test(spark: SparkSession, root: str) -> DataFrame:
     return clusters.near_repeat_test(raw_incidents(spark, root))
 
 
+def station_site_proposals(spark: SparkSession, root: str) -> DataFrame:
+    return sites.station_site_proposals(raw_incidents(spark, root), raw_stations(spark, root))
+
+
+def public_incident_release(spark: SparkSession, root: str) -> DataFrame:
+    return release.public_incident_release(raw_incidents(spark, root))
+
+
 def audit_stored_tables(spark: SparkSession, root: str) -> DataFrame:
     """Rows and missing values of the ingested tables in ``root``."""
     return ingest.audit_stored_tables(spark, root)

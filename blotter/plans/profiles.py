@@ -254,6 +254,37 @@ FROM {q.INCIDENTS} i GROUP BY crime_code
 """
 
 
+def closure_rates_given_crime_mix(incidents: DataFrame) -> DataFrame:
+    """Closed cases per area and year against what the area's mix of crimes leads to expect.
+
+    Each incident is expected to be closed as often as incidents of its crime
+    code and year are in all areas together.  ``n_expected`` adds this up, and
+    ``closed_ratio`` is closed by expected cases: above 1, an area closes more than
+    others do with the same crimes.  It is null where nothing is expected.
+
+    Incidents are counted once, per area, year and crime code; the rest works
+    on these counts.
+    """
+    keys = ["area", F.year("occurred_on").alias("year"), "crime_code"]
+    counts = _occurred(with_area(incidents)).groupBy(*keys).agg(F.count("*").alias("n"), F.count_if(is_closed("status_desc")).alias("closed"))
+    everywhere = Window.partitionBy("year", "crime_code")
+    share = F.sum("closed").over(everywhere) / F.sum("n").over(everywhere)
+    per_area = counts.withColumn("expected", F.col("n") * share).groupBy("area", "year").agg(
+        F.sum("n").alias("n_total"), F.sum("closed").alias("n_closed"), F.sum("expected").alias("n_expected")
+    )
+    return per_area.withColumn("closed_ratio", F.try_divide("n_closed", "n_expected"))
+
+
+CLOSURE_RATES_GIVEN_CRIME_MIX_SQL = f"""
+WITH r AS (SELECT {q.area_key()} AS area, {q.strict_year()} AS year, crime_code, {q.closed()} AS closed FROM {q.INCIDENTS} i),
+k AS (SELECT * FROM r WHERE area IS NOT NULL AND year IS NOT NULL),
+e AS (SELECT year, crime_code, avg(CAST(closed AS INTEGER)) AS share FROM k GROUP BY ALL)
+SELECT area, year, count(*) AS n_total, CAST(count_if(closed) AS BIGINT) AS n_closed, sum(share) AS n_expected,
+       count_if(closed) / NULLIF(sum(share), 0) AS closed_ratio
+FROM k JOIN e USING (year, crime_code) GROUP BY area, year
+"""
+
+
 def closure_rate_trend(incidents: DataFrame) -> DataFrame:
     """Closed percentage per normalised area and year, with the change from the year before.
 

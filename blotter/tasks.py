@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import ingest, stored
+from blotter.plans import ingest, intake, stored
 from blotter.sources.files import read_table, table_path
 from blotter.streaming import jobs as streaming
 
@@ -35,6 +35,24 @@ def reports_on_stored_tables(spark: SparkSession, source: str, target: str) -> D
     return stored.reports_on_stored_tables(spark, ingest.RawInputs.in_folder(source), target)
 
 
+def ingest_lookup_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Stores the police stations and the code list, which ``incident_intake`` needs, and audits them."""
+    inputs = ingest.RawInputs.in_folder(source)
+    ingest.ingest_stations(spark, inputs.stations, target)
+    ingest.ingest_mo_codes(spark, inputs.mo_codes, target)
+    return ingest.audit_stored_tables(spark, target, ("stations", "mo_codes"))
+
+
+def incident_intake(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Checks a delivery of incident CSV files, stores its rows once and brings the stored reports up to date.
+
+    The target is a folder kept for deliveries, with the tables of
+    ``ingest_lookup_tables``.  A delivery may be loaded again after a stop.
+    """
+    lookups = (read_table(spark, target, name) for name in ("stations", "mo_codes"))
+    return intake.take_in_delivery(ingest.read_incident_csv(spark, source), *lookups, target)
+
+
 def _stream(job: Callable[..., DataFrame], spark: SparkSession, source: str, target: str, *tables: DataFrame) -> DataFrame:
     name = job.__name__.removeprefix("stream_")
     stream = streaming.incident_csv_stream(spark, source)
