@@ -11,7 +11,7 @@ from blotter.plans.geo import CELLS_PER_DEGREE, with_nearest_station
 
 SITES = 3
 # Squares on which incidents are summed up before sites are compared, and how far their middle is from any point in them.
-SQUARES_PER_DEGREE = 1000
+SQUARES_PER_DEGREE = 500
 SQUARE_KM = KM_PER_DEGREE * 0.71 / SQUARES_PER_DEGREE
 # Blocks of doubling sides in which points meet sites; one block of the last size holds every place.
 BLOCK_SIZES = 16
@@ -61,7 +61,9 @@ def promising_sites(squares: DataFrame, sites: DataFrame) -> DataFrame:
     another one are out.
     """
     middle = {"lat": (F.col("square_y") + 0.5) / SQUARES_PER_DEGREE, "lon": (F.col("square_x") + 0.5) / SQUARES_PER_DEGREE}
-    points = squares.drop("cell_y", "cell_x").withColumns(middle)
+    # The squares are few rows, each with many sites to look at, so all cores get some.
+    spread = squares.repartition(squares.sparkSession.sparkContext.defaultParallelism)
+    points = spread.drop("cell_y", "cell_x").withColumns(middle)
     met = sites_in_reach(points, sites, F.col("most_km") + SQUARE_KM)
     near, far, mean = F.col("site_km") - SQUARE_KM, F.col("site_km") + SQUARE_KM, F.col("km") / F.col("n")
     # Between the least and the most distance in a square, savings are at most on the line between both ends.
@@ -86,13 +88,15 @@ def station_site_proposals(incidents: DataFrame, stations: DataFrame, n_sites: i
     Incidents need finite coordinates other than (0, 0); without any, or
     without a station, there are no rows.
 
-    Sites are first compared on sums per square of about 100 m, whose number
+    Sites are first compared on sums per square of about 200 m, whose number
     depends on the city and not on the incidents.  Only the few sites that can
     still be the best are then measured against every incident.
     """
     finite = (F.abs("lat") < float("inf")) & (F.abs("lon") < float("inf"))
     located_rows = incidents.where(located("lat", "lon") & finite).select("lat", "lon")
-    points = with_nearest_station(located_rows, stations).select("lat", "lon", F.col("nearest.distance_km").alias("km")).where("km is not null")
+    # Stored, as the search for the nearest station costs more than reading three numbers again for every site.
+    points = materialized(with_nearest_station(located_rows, stations).select("lat", "lon", F.col("nearest.distance_km").alias("km")))
+    points = points.where("km is not null")
 
     keys = [
         F.floor(F.col(degree) * per_degree).cast("long").alias(name + axis)
