@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import (
@@ -224,8 +224,8 @@ def victim_age_imputation(incidents: DataFrame, min_support: int = 100) -> DataF
 # Monthly volume forecast
 # --------------------------------------------------------------------------
 
-# Months of history behind the level of a forecast.
-FORECAST_HISTORY_MONTHS = 48
+# Months after which a count weighs half as much, in an area's level and in the yearly rhythm.
+LEVEL_HALF_LIFE, RHYTHM_HALF_LIFE = 12, 24
 
 
 def monthly_area_counts(incidents: DataFrame) -> DataFrame:
@@ -240,37 +240,49 @@ def monthly_area_counts(incidents: DataFrame) -> DataFrame:
     return rows.groupBy("area", "month_start").agg(F.count("*").alias("n"))
 
 
-def incident_volume_forecast(
-    incidents: DataFrame, horizon: int = FORECAST_MONTHS, history: int = FORECAST_HISTORY_MONTHS
-) -> DataFrame:
+def incident_volume_forecast(incidents: DataFrame, horizon: int = FORECAST_MONTHS) -> DataFrame:
     """Forecast of monthly incidents per area for the ``horizon`` months after the data ends.
 
     The data ends at the last month with any incident; that month is usually
-    incomplete (late reports are still missing), so it is left out of the
-    fit.  Each area's forecast is its mean monthly count over the ``history``
-    months before it, counting months without incidents as 0 and starting at
-    the area's first month if that is later; an area seen only in the last
-    month keeps that month's count.  On held-out months of the incident feed
-    this recent level did better than a trend with month-of-year effects and
-    than the all-history mean.  Returns ``area, month ('yyyy-MM'),
-    forecast_incidents``.
+    incomplete (late reports are still missing), so nothing is learned from it.
+    All months before it count, recent ones more.  The yearly rhythm is how
+    far each calendar month lies above or below the mean of the twelve months
+    around it, over all areas; months without a whole year around them, and
+    all months of shorter data, are taken as average.  An area's level is its
+    mean monthly count without that rhythm, from its first month on; an area seen
+    only in the last month keeps that month's count.  Returns ``area, month
+    ('yyyy-MM'), forecast_incidents``.
     """
     counts = materialized(monthly_area_counts(incidents))
-    last = counts.agg(F.max("month_start")).scalar()
-    start = F.add_months(last, -history)
-    in_window = (F.col("month_start") >= start) & (F.col("month_start") < last)
-    per_area = counts.groupBy("area").agg(
-        F.min("month_start").alias("first_month"),
-        F.sum(F.when(in_window, F.col("n"))).alias("recent"),
-        F.sum(F.when(F.col("month_start") == last, F.col("n"))).alias("final"),
+    last = F.lit(counts.agg(F.max("month_start")).first()[0])
+    areas = counts.groupBy("area").agg(
+        F.min("month_start").alias("first_month"), F.sum(F.when(F.col("month_start") == last, F.col("n"))).alias("final")
+    )
+    month_by_month = F.sequence("first_month", F.add_months(last, -1), F.expr("INTERVAL 1 MONTH"))
+    calendar = areas.where(F.col("first_month") < last).select("area", F.explode(month_by_month).alias("month_start"))
+    past = calendar.join(counts, ["area", "month_start"], "left").select(
+        "area", F.month("month_start").alias("of_year"), "month_start", F.coalesce("n", F.lit(0)).alias("n"),
+        F.months_between(last, "month_start").alias("age"),
+    )
+
+    def weight(half_life: int) -> Column:
+        return F.pow(F.lit(0.5), F.col("age") / half_life)
+
+    year_around = Window.partitionBy("area").orderBy("month_start").rowsBetween(-6, 5)
+    around = past.withColumns({"mean": F.avg("n").over(year_around), "months": F.count("*").over(year_around)}).where("months = 12")
+    rhythm = around.groupBy("of_year").agg(
+        F.try_divide(F.sum(F.col("n") * weight(RHYTHM_HALF_LIFE)), F.sum(F.col("mean") * weight(RHYTHM_HALF_LIFE))).alias("factor")
+    )
+    rhythm = F.broadcast(materialized(rhythm))  # twelve rows
+    factor = F.coalesce("factor", F.lit(1.0))
+    levels = past.join(rhythm, "of_year", "left").groupBy("area").agg(
+        F.try_divide(F.sum(F.col("n") * weight(LEVEL_HALF_LIFE)), F.sum(factor * weight(LEVEL_HALF_LIFE))).alias("level")
     )
-    months = F.months_between(last, F.greatest(F.col("first_month"), start)).cast("int")
-    level = F.when(months > 0, F.coalesce(F.col("recent"), F.lit(0)) / months).otherwise(
-        F.coalesce(F.col("final"), F.lit(0)).cast("double")
+    ahead = areas.join(levels, "area", "left").select(
+        "area", "level", "final", F.explode(F.transform(F.sequence(F.lit(1), F.lit(horizon)), lambda h: F.add_months(last, h))).alias("month_start")
     )
-    ahead = per_area.select("area", level.alias("level"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-    return ahead.select(
+    return ahead.withColumn("of_year", F.month("month_start")).join(rhythm, "of_year", "left").select(
         "area",
-        F.date_format(F.add_months(last, F.col("h")), "yyyy-MM").alias("month"),
-        F.col("level").alias("forecast_incidents"),
+        F.date_format("month_start", "yyyy-MM").alias("month"),
+        F.coalesce(F.col("level") * factor, F.col("final"), F.lit(0)).cast("double").alias("forecast_incidents"),
     )

@@ -176,6 +176,58 @@ def test_volume_forecast_on_held_out_months(spark, root_small):
     assert model_error < baseline_error
 
 
+def test_volume_forecast_learns_the_yearly_rhythm(spark):
+    """It beats the mean of the last four years at several ends of the data."""
+    from blotter.functions import strict_date
+    from blotter.sources.raw import raw_table
+    from tests.conftest import data_root
+
+    incidents = raw_table(spark, data_root("sf0.1"), "crime_history")
+    actual = models.monthly_area_counts(incidents).toPandas()
+    actual["month_start"] = pd.to_datetime(actual["month_start"])
+    for end in ("2021-10-01", "2023-02-01", "2024-06-01"):
+        predicted = models.incident_volume_forecast(incidents.where(strict_date("date_occ") < F.lit(end).cast("date"))).toPandas()
+        first = pd.Timestamp(end)
+        before = actual[(actual["month_start"] < first) & (actual["month_start"] >= first - pd.DateOffset(months=48))]
+        recent = before.groupby("area")["n"].sum().rename("recent") / 48
+        actual["month"] = actual["month_start"].dt.strftime("%Y-%m")
+        merged = predicted.merge(actual, on=["area", "month"], how="left").fillna({"n": 0}).join(recent, on="area")
+        assert len(merged) == 6 * predicted["area"].nunique()
+        assert (merged["forecast_incidents"] - merged["n"]).abs().mean() < 0.7 * (merged["recent"] - merged["n"]).abs().mean()
+
+
+def test_volume_forecast_of_a_regular_year(spark):
+    """Ten incidents in every July and two in other months come back; a new area keeps its only count."""
+    from blotter.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA
+
+    def row(area, year, month):
+        day = f"{month:02d}/01/{year} 12:00:00 AM"
+        given = {"incident_id": "1", "area_name": area, "date_occ": day, "date_reported": day}
+        return tuple(given.get(c) for c in INCIDENT_COLUMNS)
+
+    months = [(year, month) for year in range(2015, 2020) for month in range(1, 13)] + [(2020, m) for m in range(1, 5)]
+    rows = [row("Old", *m) for m in months for _ in range(10 if m[1] == 7 else 2)] + [row("New", 2020, 4)] * 3
+    found = {(r["area"], r["month"]): round(r["forecast_incidents"], 6) for r in models.incident_volume_forecast(spark.createDataFrame(rows, INCIDENT_SCHEMA)).collect()}
+    old = [found["OLD", f"2020-{m:02d}"] for m in range(5, 11)]
+    assert old == [10 if m == 7 else 2 for m in range(5, 11)]
+    assert found["NEW", "2020-05"] == 3 and len(found) == 12
+
+
+def test_age_imputation_uses_the_kind_of_crime(spark):
+    """Where ages go with the crime, hidden ages are estimated clearly better than by the overall median."""
+    from blotter.functions import recorded_age
+    from blotter.sources.raw import raw_table
+    from tests.conftest import data_root
+
+    incidents = raw_table(spark, data_root("sf0.1"), "crime_history").where(recorded_age("victim_age").isNotNull())
+    hide = F.xxhash64("incident_id") % 5 == 0
+    median = incidents.where(~hide).select(F.median(recorded_age("victim_age"))).first()[0]
+    truth = incidents.where(hide).select("incident_id", recorded_age("victim_age").alias("truth")).dropDuplicates(["incident_id"])
+    imputed = models.victim_age_imputation(incidents.withColumn("victim_age", F.when(hide, "0").otherwise(F.col("victim_age"))))
+    errors = truth.join(imputed, "incident_id").agg(F.avg(F.abs(F.col("age") - F.col("truth"))), F.avg(F.abs(F.lit(median) - F.col("truth")))).first()
+    assert errors[0] < 0.95 * errors[1]
+
+
 def test_frequent_code_sets_match_brute_force(spark, root_small, duck_small):
     from blotter.plans import sql_text as q
 
