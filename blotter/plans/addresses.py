@@ -37,18 +37,19 @@ def similar_addresses(incidents: DataFrame, least: float = LEAST_SIMILARITY) ->
 
     single = addresses.select("house", "address", F.explode("pieces").alias("piece"))
     spread = single.groupBy("house", "piece").agg(F.count("*").alias("n_addresses"))
-    ranked = single.join(spread, ["house", "piece"]).groupBy("address").agg(F.sort_array(F.collect_list(F.struct("n_addresses", "piece"))).alias("ranked"))
+    # All tables here grow with the addresses, so none is sent whole to every task.
+    ranked = single.join(spread.hint("merge"), ["house", "piece"]).groupBy("address").agg(F.sort_array(F.collect_list(F.struct("n_addresses", "piece"))).alias("ranked"))
     size = F.size("ranked")
     # The slack keeps products that are whole numbers from being rounded up.
     rarest = F.slice(F.col("ranked.piece"), F.lit(1), (size - F.ceil(size * least - 1e-9) + 1).cast("int"))
-    keyed = materialized(addresses.join(ranked.select("address", rarest.alias("rarest")), "address"))
+    keyed = materialized(addresses.join(ranked.select("address", rarest.alias("rarest")).hint("merge"), "address"))
 
     def side(name: str) -> DataFrame:
         columns = [F.col(c).alias(f"{c}_{name}") for c in ("address", "n", "pieces", "rarest")]
         return keyed.select("house", F.explode("rarest").alias("piece"), *columns)
 
     met_first = F.col("piece") == F.array_intersect("rarest_a", "rarest_b")[0]
-    pairs = side("a").join(side("b"), ["house", "piece"]).where((F.col("address_a") < F.col("address_b")) & met_first)
+    pairs = side("a").join(side("b").hint("merge"), ["house", "piece"]).where((F.col("address_a") < F.col("address_b")) & met_first)
     shared = F.size(F.array_intersect("pieces_a", "pieces_b"))
     similarity = shared / (F.size("pieces_a") + F.size("pieces_b") - shared)
     return pairs.select("address_a", "address_b", similarity.alias("similarity"), "n_a", "n_b").where(F.col("similarity") >= least)

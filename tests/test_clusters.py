@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.plans import addresses, clusters
+from blotter.plans import addresses, clusters, series
+from tests.test_plans import plan_of
 from tests.test_series_and_alerts import feed_date, incidents
 
 COLUMNS = ("incident_id", "crime_code", "date_occ", "lat", "lon")
@@ -29,6 +30,20 @@ def made_up_crimes():
     return rows + [("a", "3", 1, 34.0, -118.0), ("b", "3", 2, 34.0, -118.0), ("c", "4", 1, 34.0, -118.0)]
 
 
+def test_places_are_not_sent_whole_to_every_task(spark):
+    places = spark.range(9).selectExpr("string(id) AS crime_code", "int(id) AS day", "double(id) AS lat", "double(id) AS lon", "id AS n")
+    for by_time in (False, True):
+        assert "Broadcast" not in plan_of(clusters.close_places(places, by_time))
+
+
+def test_cells_and_addresses_are_not_sent_whole_to_every_task(spark):
+    columns = ["string(id) AS crime_code", "string(id) AS token", "id AS period", "id AS row", "id AS column", "string(id) AS first_id"]
+    cells = spark.range(9).selectExpr(*columns, "array(struct(int(id) AS day, double(id) AS lat, double(id) AS lon)) AS points")
+    table = spark.range(9).selectExpr("concat(id, ' MADE UP ST') AS location")
+    for found in (series.neighbour_links(cells), addresses.similar_addresses(table)):
+        assert "Broadcast" not in plan_of(found)
+
+
 def test_near_repeats_match_all_pairs_and_dealt_dates(spark):
     rows = made_up_crimes()
     table = incidents(spark, [(*r[:2], feed_date(r[2]), *r[3:]) for r in rows + rows[:30]], *COLUMNS)
