@@ -2,7 +2,9 @@
 
 import random
 
-from blotter.llm.decontaminate import common_length, find_leaks, places
+import numpy as np
+
+from blotter.llm.decontaminate import STEP, common_length, find_leaks, latent_space, places, term_statistics
 
 VOWELS, CONSONANTS = "aeiou", "bdfgklmnprst"
 
@@ -71,6 +73,24 @@ def test_very_short_items_and_narrow_ids(spark):
     assert [tuple(r) for r in find_leaks(table, items).collect()] == [(1, 1, 1.0)]
 
 
+def test_latent_space_is_that_of_all_passages(spark):
+    rng = random.Random(14)
+    vocabulary = made_up_words(rng, 90)
+    terms = {w: i for i, w in enumerate(sorted(set(vocabulary[:40])))}
+    texts = [rng.choices(vocabulary, k=rng.choice([0, 1, 31, 32, 33, 200, 9_000])) for _ in range(60)]
+    passages = [words[at : at + 2 * STEP] for words in texts for at in range(0, len(words), STEP)]
+    counts = np.array([[words.count(t) for t in terms] for words in passages])
+    table = spark.createDataFrame([(" ".join(words),) for words in texts] + [(None,)], "text string").repartition(5)
+    frequency, n_docs, sums = term_statistics(table, terms)
+    assert n_docs == 61 and frequency.tolist() == [sum(t in words for words in texts) for t in terms]
+    exact = counts.T @ counts
+    assert np.linalg.norm(sums @ sums.T - exact) < 0.1 * np.trace(exact)
+    # Along every direction, the passages are about equally strong.
+    weights = np.linspace(1, 3, len(terms))
+    strengths = np.linalg.svd(counts @ latent_space(sums, weights), compute_uv=False)
+    assert len(strengths) == len(terms) and 0.5 < strengths.min() and strengths.max() < 2
+
+
 def test_common_length_matches_the_table_method():
     rng = random.Random(9)
     for _ in range(200):
