@@ -77,6 +77,37 @@ def test_addresses_written_differently(spark):
     assert found == {("100 MAIN ST", "100 N MAIN ST"): (round(8 / 12, 6), 1, 2), ("100 N MAIN AV", "100 N MAIN ST"): (round(9 / 13, 6), 1, 2)}
 
 
+def test_similar_addresses_match_all_pairs(spark):
+    # Made-up addresses: digits in streets, no house number, notes behind the street, one set of pieces for several.
+    rng = random.Random(3)
+    houses = ["1", "15", "100", "500", "11110", "HOLLYWOODLAND", "AAAA", "\u00c91"]
+    parts = ["N", "A", "AA", "AAAA", "AAAAA", "500", "5 0", "0 5TH", "MAIN", "MAINE", "ST", "AV", "NOTE SEE THE ALLEY BEHIND", "NOTE SEE THE ALLEY BESIDE", "\U0001f600X"]
+    places = sorted({" ".join([rng.choice(houses), *rng.choices(parts, k=rng.randint(0, 4))]) for _ in range(1200)})
+    pieces = {a: {a[i : i + 3] for i in range(max(len(a) - 2, 1))} for a in places}
+    alike = lambda a, b: len(pieces[a] & pieces[b]) / len(pieces[a] | pieces[b])
+    pairs = [(a, b) for a, b in combinations(places, 2) if a.split(" ")[0] == b.split(" ")[0]]
+    table = spark.createDataFrame([(a,) for a in places], "location string")
+    for least in (0.75, 0.5):
+        found = [(r[0], r[1], round(r[2], 9)) for r in addresses.similar_addresses(table, least).collect()]
+        assert sorted(found) == [(a, b, round(alike(a, b), 9)) for a, b in pairs if alike(a, b) >= least]
+
+
+def test_streets_are_compared_once_for_all_house_numbers(spark, monkeypatch):
+    compared, keep = [], addresses.materialized
+
+    def counted(table):
+        kept = keep(table)
+        if "rarest" in kept.columns:
+            compared.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(addresses, "materialized", counted)
+    for houses in (2, 40):
+        rows = [(f"{100 + n} {street}",) for n in range(houses) for street in ("N MADE UP AV", "MADE UP AV", "S OTHER ST")]
+        assert addresses.similar_addresses(spark.createDataFrame(rows, "location string"), 0.6).count() == houses
+    assert compared[0] == compared[1]
+
+
 def test_cells_are_scored_with_their_neighbours(spark):
     # Made-up cells in a row: 1, 2, 6 incidents, and one of 1 far away.
     rows = [(34.005, -118.005)] + [(34.005, -117.995)] * 2 + [(34.005, -117.985)] * 6 + [(35.0, -118.0), (0.0, 0.0), (None, 1.0), (math.nan, 1.0)]
