Parse each date once in incident_intake's monthly and delay reports

Symptom: incident_intake spends most of its CPU on the reports that it rebuilds from the whole store after each delivery.
Evidence: In monthly_incident_counts and report_delay_by_area the filter on valid dates runs before the columns are computed, so every date text is parsed twice per row. The delay report alone was the costliest stage of each delivery (12.1 s of task CPU for 1.9 million rows).
Fix: Undated rows now stay until the aggregate, which counts only rows with a date; groups without any are dropped afterwards.
Effect: at 1 GB of input CPU 2818 -> 2370 s, shuffle 9.87 -> 9.87 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 4.66 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 15527 -> 11850 s, shuffle 58.97 -> 58.97 GB, spill 14.38 -> 14.38 GB, read 28.03 -> 28.03 GB, longest task 50 -> 40 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 2875 -> 2162 s, shuffle 9.86 -> 9.86 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 4.66 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -31,10 +31,9 @@ def with_area(incidents: DataFrame, name: str = "area") -> DataFrame:
     return incidents.withColumn(name, area_key("area_name")).where(F.col(name).isNotNull())
 
 
-def _occurred(incidents: DataFrame) -> DataFrame:
-    return incidents.withColumn("occurred_on", strict_date("date_occ")).where(
-        F.col("occurred_on").isNotNull()
-    )
+def _occurred(incidents: DataFrame, keep_undated: bool = False) -> DataFrame:
+    rows = incidents.withColumn("occurred_on", strict_date("date_occ"))
+    return rows if keep_undated else rows.where(F.col("occurred_on").isNotNull())
 
 
 # --------------------------------------------------------------------------
@@ -58,10 +57,12 @@ WHERE area IS NOT NULL AND year IS NOT NULL GROUP BY area, year
 
 def monthly_incident_counts(incidents: DataFrame) -> DataFrame:
     """Incidents per crime code and calendar month ('yyyy-MM') of occurrence."""
-    rows = _occurred(incidents)
-    return rows.groupBy(
+    # A filter on the date would parse it once more; the count leaves undated rows out as well.
+    rows = _occurred(incidents, keep_undated=True).select(
         "crime_code", F.date_format("occurred_on", "yyyy-MM").alias("month")
-    ).agg(F.count("*").alias("n_incidents"))
+    )
+    counts = rows.groupBy("crime_code", "month").agg(F.count("month").alias("n_incidents"))
+    return counts.where(F.col("n_incidents") > 0)
 
 
 MONTHLY_INCIDENT_COUNTS_SQL = f"""
@@ -395,26 +396,31 @@ FROM a LEFT JOIN t ON a.area = t.area
 # Reporting delay
 # --------------------------------------------------------------------------
 
-def report_delays(incidents: DataFrame) -> DataFrame:
+def report_delays(incidents: DataFrame, keep_undated: bool = False) -> DataFrame:
     """Adds ``occurred_on``, ``reported_on`` and ``delay_days`` (reported minus
-    occurred, in days) for rows where both dates are strict; drops the rest."""
-    return (
+    occurred, in days) for rows where both dates are strict; drops the rest.
+
+    With ``keep_undated`` the rest stays, with a null ``delay_days``.
+    """
+    rows = (
         incidents.withColumn("occurred_on", strict_date("date_occ"))
         .withColumn("reported_on", strict_date("date_reported"))
         .withColumn("delay_days", F.datediff("reported_on", "occurred_on"))
-        .where(F.col("delay_days").isNotNull())
     )
+    return rows if keep_undated else rows.where(F.col("delay_days").isNotNull())
 
 
 def report_delay_by_area(incidents: DataFrame) -> DataFrame:
     """Per area: incidents with both dates, mean and maximum delay, delays over 30 days."""
-    rows = report_delays(with_area(incidents))
-    return rows.groupBy("area").agg(
-        F.count("*").alias("n_incidents"),
+    # A filter on the delay would parse both dates once more; the aggregates pass over nulls.
+    rows = report_delays(with_area(incidents), keep_undated=True)
+    delays = rows.groupBy("area").agg(
+        F.count("delay_days").alias("n_incidents"),
         F.avg("delay_days").alias("mean_delay_days"),
         F.max("delay_days").cast("int").alias("max_delay_days"),
         F.count_if(F.col("delay_days") > 30).alias("n_over_30_days"),
     )
+    return delays.where(F.col("n_incidents") > 0)
 
 
 def _delays_sql() -> str:

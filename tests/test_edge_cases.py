@@ -6,10 +6,10 @@ All rows here are made up for the tests.
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.plans import quality, reports
+from blotter.plans import profiles, quality, reports
 from blotter.schemas import INCIDENT_SCHEMA
 from blotter.streaming import jobs as streaming
-from tests.helpers import rows_of
+from tests.helpers import rows_of, same_rows
 
 # Made-up incident rows: (id, date_occ, area_name, crime_desc, mocodes, victim_age, status_desc, lat, lon)
 EDGE_INCIDENTS = [
@@ -176,3 +176,17 @@ def test_duplicates_and_conflicts_with_null_report_numbers(spark):
     assert deduped == [("", "AA"), ("", "IC"), ("7", "IC"), ("8", "IC")]
     conflicts = [tuple(r) for r in quality.conflicting_incident_ids(df).collect()]
     assert conflicts == [(None, 3, 2)]
+
+
+def test_rows_without_a_date_count_in_no_month_and_no_delay(spark):
+    first, tenth = "01/01/2020 12:00:00 AM", "02/10/2020 12:00:00 AM"
+    rows = [
+        ("Central", "510", first, tenth), ("central ", "510", first, tenth), ("Central", "510", tenth, first),
+        ("Central", "510", "02/30/2020 12:00:00 AM", tenth), ("Central", None, first, None), ("Central", None, None, first),
+        ("Harbor", "624", "2020-01-01", tenth), ("Harbor", "624", None, None), ("Olympic", "330", first, ""), (None, "330", first, first),
+    ]
+    incidents = spark.createDataFrame(rows, "area_name string, crime_code string, date_occ string, date_reported string")
+    months = [("510", "2020-01", 2), ("510", "2020-02", 1), (None, "2020-01", 1), ("330", "2020-01", 2)]
+    assert same_rows(rows_of(profiles.monthly_incident_counts(incidents)), months)
+    assert rows_of(profiles.report_delay_by_area(incidents)) == rows_of([("CENTRAL", 3, 40 / 3, 40, 2)])
+    assert profiles.monthly_incident_counts(incidents.limit(0)).count() == profiles.report_delay_by_area(incidents.limit(0)).count() == 0

@@ -6,6 +6,8 @@ import io
 import pytest
 
 from blotter import jobs
+from blotter.plans import profiles
+from blotter.sources.raw import INCIDENT_EXTRACTS, raw_table
 
 
 def plan_of(df) -> str:
@@ -70,6 +72,12 @@ def test_dedupe_combines_map_side(spark, root_tiny):
     assert plan.count("HashAggregate") >= 2
 
 
+@pytest.mark.parametrize("report, n_dates", [(profiles.monthly_incident_counts, 1), (profiles.report_delay_by_area, 2)])
+def test_each_date_is_parsed_once(spark, root_tiny, report, n_dates):
+    plan = plan_of(report(raw_table(spark, root_tiny, INCIDENT_EXTRACTS[0])))
+    assert plan.count("RLIKE") == n_dates
+
+
 def _all_jobs():
     from blotter.__main__ import available_jobs
 
